@@ -26,7 +26,8 @@ def build_session(master: str | None = None, app_name: str = "polarity",
     On a cluster, pass ``master=None`` and let spark-submit decide.  The UI is
     left off; use event logs for stage timings.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():

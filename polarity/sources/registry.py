@@ -38,12 +38,15 @@ def read_state(spark: SparkSession, path: str) -> DataFrame | None:
 
 def upsert_state(spark: SparkSession, updates: DataFrame, path: str, keys, version: int | None = None) -> DataFrame:
     """Replace the rows of ``updates``' keys in the state table at ``path`` and
-    write the result as version ``version`` (default: latest + 1)."""
+    write the result as version ``version`` (default: latest + 1).  The base is
+    the latest complete version below it, so replaying a version rewrites the
+    same result."""
     versions = _versions(spark, path)
-    current = read_state(spark, path)
+    number = version if version is not None else (versions[-1] + 1 if versions else 0)
+    below = [v for v in versions if v < number]
+    current = spark.read.parquet(os.path.join(path, f"v={below[-1]}")) if below else None
     merged = updates if current is None else \
         current.join(updates.select(*keys), on=list(keys), how="left_anti").unionByName(updates)
-    number = version if version is not None else (versions[-1] + 1 if versions else 0)
     target = os.path.join(path, f"v={number}")
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
