@@ -16,6 +16,10 @@ from polarity.functions.scores import argmax2, class1_score, logsumexp
 # Buckets per group for running totals; each bucket is ranked in its own task.
 RUNNING_BUCKETS = 64
 
+# Points tables up to this many rows take plain per-group windows: a task then
+# sorts at most this many (score, count) rows, which is cheap and bounded.
+PLAIN_WINDOW_ROWS = 1_000_000
+
 
 def _ratio(num, den) -> Column:
     """num / den, 0 when the denominator is 0."""
@@ -129,8 +133,19 @@ def cross_entropy(run_outputs: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- running totals
 
+def _plain_running(points: DataFrame, by, oc: Column, sum_cols, ascending: bool) -> DataFrame:
+    ordering = oc.asc() if ascending else oc.desc()
+    w = Window.partitionBy(*by).orderBy(ordering)
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    out = (points.withColumn("position", F.row_number().over(w))
+           .withColumn("group_rows", F.count(F.lit(1)).over(Window.partitionBy(*by))))
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.sum(c).over(running)).withColumn(f"next_{c}", F.lead(c).over(w))
+    return out
+
+
 def ordered_running(points: DataFrame, by, order_col: str, sum_cols, buckets: int = RUNNING_BUCKETS,
-                    ascending: bool = False) -> DataFrame:
+                    ascending: bool = False, plain_below: int | None = None) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` and a 1-based ``position`` along
     ``order_col`` within each ``by`` group, plus ``next_<c>`` (the next row's
     value, null for the last) and ``group_rows``.
@@ -138,12 +153,16 @@ def ordered_running(points: DataFrame, by, order_col: str, sum_cols, buckets: in
     ``points`` must hold one row per (by, order_col).  Each group is cut into
     equal-count buckets at approximate quantiles of ``order_col``; rows are
     ranked inside their bucket, and bucket offsets come from a small table of
-    bucket totals.  No task sees a whole group.
+    bucket totals.  No task sees a whole group.  When ``plain_below`` is given
+    and ``points`` has no more rows than that, plain per-group windows are used
+    instead (cheaper, and bounded by that count).
     """
     by = list(by)
+    oc = F.col(order_col)
+    if plain_below is not None and points.count() <= plain_below:
+        return _plain_running(points, by, oc, sum_cols, ascending)
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = points.groupBy(*by).agg(F.percentile_approx(order_col, fractions, 10000).alias("_bounds"))
-    oc = F.col(order_col)
     rank_in = F.size(F.filter("_bounds", lambda b: b < oc))
     bucket = rank_in if ascending else F.lit(buckets) - rank_in
     bucketed = points.join(bounds, on=by, how="inner").withColumn("_bkt", bucket).drop("_bounds")
@@ -175,11 +194,19 @@ def ordered_running(points: DataFrame, by, order_col: str, sum_cols, buckets: in
     return out.drop(*drop)
 
 
-def score_points(scored: DataFrame, by=("run_id",), score="score", label="label") -> DataFrame:
-    """One row per (group, distinct score): positives ``pos`` and negatives ``neg``."""
-    return (scored.groupBy(*by, F.col(score).alias("score"))
-            .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                 F.count_if(F.col(label) == 0).alias("neg")))
+def score_points(scored: DataFrame, by=("run_id",), score="score", label="label",
+                 materialize: bool = True) -> DataFrame:
+    """One row per (group, distinct score): positives ``pos`` and negatives
+    ``neg``.  The table is checkpointed to the shared checkpoint folder (it is
+    read several times, and its size picks the running-total plan)."""
+    points = (scored.groupBy(*by, F.col(score).alias("score"))
+              .agg(F.count_if(F.col(label) == 1).alias("pos"),
+                   F.count_if(F.col(label) == 0).alias("neg")))
+    if materialize:
+        from polarity.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(scored.sparkSession)
+        points = points.checkpoint(eager=True)
+    return points
 
 
 def _class_totals(points: DataFrame, by) -> DataFrame:
@@ -195,13 +222,14 @@ def roc_curve(scored: DataFrame, by=("run_id",), drop_intermediate: bool = True)
     by = list(by)
     points = score_points(scored, by)
     totals = _class_totals(points, by).filter((F.col("P") > 0) & (F.col("N") > 0))
-    run = ordered_running(points.join(totals.select(*by), on=by, how="left_semi"), by, "score", ["pos", "neg"])
+    run = ordered_running(points.join(totals.select(*by), on=by, how="left_semi"), by, "score", ["pos", "neg"],
+                          plain_below=PLAIN_WINDOW_ROWS)
     keep = ((F.col("position") == 1) | (F.col("position") == F.col("group_rows"))
             | (F.col("pos") != F.col("next_pos")) | (F.col("neg") != F.col("next_neg")))
     kept = run.filter(keep) if drop_intermediate else run
     kept = kept.select(*by, "score", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),
                        F.lit(1).alias("one"))
-    numbered = ordered_running(kept, by, "score", ["one"])
+    numbered = ordered_running(kept, by, "score", ["one"], plain_below=PLAIN_WINDOW_ROWS)
     curve = numbered.select(*by, (F.col("position") + 1).alias("point_no"), "tp", "fp")
     origin = totals.select(*by, F.lit(1).cast("long").alias("point_no"),
                            F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"))
@@ -221,7 +249,8 @@ def pr_curve(scored: DataFrame, by=("run_id",)) -> DataFrame:
     by = list(by)
     points = score_points(scored, by)
     totals = _class_totals(points, by).filter(F.col("P") > 0)
-    run = ordered_running(points.join(totals.select(*by), on=by, how="left_semi"), by, "score", ["pos", "neg"])
+    run = ordered_running(points.join(totals.select(*by), on=by, how="left_semi"), by, "score", ["pos", "neg"],
+                          plain_below=PLAIN_WINDOW_ROWS)
     run = run.join(totals, on=by, how="inner")
     full = run.filter(F.col("cum_pos") == F.col("P")).groupBy(*by).agg(F.min("position").alias("m"))
     kept = run.join(full, on=by, how="inner").filter(F.col("position") <= F.col("m"))
@@ -239,7 +268,7 @@ def ranking_auc(scored: DataFrame, by=("run_id",)) -> DataFrame:
     by = list(by)
     points = score_points(scored, by)
     totals = _class_totals(points, by)
-    run = ordered_running(points, by, "score", ["neg"], ascending=True)
+    run = ordered_running(points, by, "score", ["neg"], ascending=True, plain_below=PLAIN_WINDOW_ROWS)
     # negatives strictly below this score = cum_neg - neg
     part = run.groupBy(*by).agg(F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") + 0.5 * F.col("neg")))
                                 .alias("_wins"))
@@ -249,18 +278,19 @@ def ranking_auc(scored: DataFrame, by=("run_id",)) -> DataFrame:
                     (F.col("P") + F.col("N")).alias("rows")))
 
 
-def approx_ranking_auc(scored: DataFrame, by=("run_id",), bins: int = 1000) -> DataFrame:
+def approx_ranking_auc(scored: DataFrame, by=("run_id",), bins: int = 500) -> DataFrame:
     """Ranking AUC from equal-count score bins instead of exact ranks.
 
     Pairs falling in the same bin count one half, so the error is at most the
-    share of (positive, negative) pairs sharing a bin: below 1 / bins for equal
-    bins.  One pass to find quantile bounds, one aggregate to a bins-per-run
-    table; no per-row ranking.
+    share of (positive, negative) pairs sharing a bin: about 1 / bins for equal
+    bins (bounds come from a sketch with rank error 1 / (40 bins)), so 0.0025
+    for the default.  One pass to find quantile bounds, one aggregate to a
+    bins-per-run table; no per-row ranking.
     """
     by = list(by)
     fractions = [i / bins for i in range(1, bins)]
     key = "score"
-    bounds = scored.groupBy(*by).agg(F.percentile_approx(key, fractions, 100 * bins).alias("_bounds"))
+    bounds = scored.groupBy(*by).agg(F.percentile_approx(key, fractions, 40 * bins).alias("_bounds"))
     binned = (scored.join(bounds, on=by, how="inner")
               .withColumn("_bin", F.size(F.filter("_bounds", lambda b: b < F.col(key))))
               .groupBy(*by, "_bin")

@@ -120,11 +120,17 @@ def sequence_length_profile(spark: SparkSession, tables_dir: str, max_length: in
 
 
 def encode_split(clean: DataFrame, vocab: TK.Vocabulary, test_size: float = TEST_SIZE,
-                 max_length: int = MAX_LENGTH, seed: int = 42) -> DataFrame:
+                 max_length: int = MAX_LENGTH, seed: int = 42, stage_path: str | None = None) -> DataFrame:
     """Pooled clean reviews re-split exactly, encoded, truncated, wrapped and
-    padded to the longest sequence of each split."""
+    padded to the longest sequence of each split.  With ``stage_path`` the
+    unpadded ids are written there once, so the width per split and the
+    padding read them instead of tokenizing twice."""
     split = C.train_test_split(clean.drop("split"), test_size=test_size, seed=seed)
     pieces = TK.piece_ids(split, vocab).withColumn("ids", TK.wrap_truncate(F.col("pieces"), vocab, max_length))
+    pieces = pieces.select("review_id", "split", "label", "ids")
+    if stage_path:
+        pieces.write.mode("overwrite").parquet(stage_path)
+        pieces = clean.sparkSession.read.parquet(stage_path)
     padded = TK.pad_longest(pieces, vocab, by=["split"], ids_col="ids")
     return padded.select("review_id", "split", "input_ids", "attention_mask", "label")
 
@@ -133,8 +139,10 @@ def preprocess_encode(spark: SparkSession, tables_dir: str, test_size: float = T
                       max_length: int = MAX_LENGTH) -> DataFrame:
     """Split 80/20, encode and store the examples partitioned by split, then
     reload both splits the way training jobs do."""
-    path = os.path.join(work_dir(spark, "preprocess_encode"), "encoded")
-    encoded = encode_split(clean_corpus(spark, tables_dir), vocabulary(spark, tables_dir), test_size, max_length)
+    root = work_dir(spark, "preprocess_encode")
+    path = os.path.join(root, "encoded")
+    encoded = encode_split(clean_corpus(spark, tables_dir), vocabulary(spark, tables_dir), test_size, max_length,
+                           stage_path=os.path.join(root, "unpadded"))
     store_encoded(encoded, path)
     return load_encoded(spark, path, "train").unionByName(load_encoded(spark, path, "test"))
 

@@ -59,7 +59,8 @@ def hashed_splits(spark: SparkSession, tables_dir: str, root: str, test_size: fl
 def piece_splits(spark: SparkSession, tables_dir: str, root: str, width: str = "longest"):
     """Encoded splits (stored by split) and their bag-of-pieces vectors."""
     vocab = vocabulary(spark, tables_dir)
-    encoded = encode_split(clean_corpus(spark, tables_dir), vocab, TEST_SIZE, MAX_LENGTH)
+    encoded = encode_split(clean_corpus(spark, tables_dir), vocab, TEST_SIZE, MAX_LENGTH,
+                           stage_path=os.path.join(root, "unpadded"))
     if width == "fixed":
         from polarity.operators.tokens import pad_to, mask_for
         unpadded = F.filter("input_ids", lambda x: x != F.lit(vocab.pad))
@@ -378,7 +379,8 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     reloaded = TR.LinearModel.load(spark, path)
     from polarity.operators.tokens import Vocabulary
     vocab2 = Vocabulary(spark, spark.read.parquet(os.path.join(root, "model_vocab")))
-    fresh = encode_split(clean_corpus(spark, tables_dir), vocab2).filter(F.col("split") == "test")
+    fresh = encode_split(clean_corpus(spark, tables_dir), vocab2,
+                         stage_path=os.path.join(root, "reloaded_unpadded")).filter(F.col("split") == "test")
     vecs2 = FT.embed_pieces(fresh, reloaded.feature["skip"], keep=["review_id", "label"])
     before = TR.score_softmax(_split(vecs, "test"), model).select("review_id", F.get("probability", 1).alias("score"))
     after = TR.score_softmax(vecs2, reloaded).select("review_id", F.get("probability", 1).alias("reloaded_score"))
