@@ -146,3 +146,19 @@ def sample_per_split(clean: DataFrame, n: int = 200, seed: int = 42) -> DataFram
     seeded md5 order (a split smaller than ``n`` is taken whole)."""
     ranked = hash_order_rank(clean, by=["split"], seed=seed, rank_col="_rank")
     return ranked.withColumn("in_sample", F.col("_rank") <= n).drop("_rank")
+
+
+def split_leakage(examples: DataFrame) -> DataFrame:
+    """Per split: reviews, and how many of them share their exact text with a
+    review of another split (reposts under new ids leak across an id-based
+    split).  Texts are keyed by SHA-256; counts are combined per (text, split)
+    and then per text (at most one entry per split), so a text repeated in a
+    large share of rows never reaches one task whole and no join is needed."""
+    per = (examples.select(F.sha2(F.col("text"), 256).alias("_h"), "split")
+           .groupBy("_h", "split").agg(F.count(F.lit(1)).alias("_n")))
+    per_text = per.groupBy("_h").agg(F.collect_list(F.struct("split", "_n")).alias("_e"))
+    entries = per_text.select(F.explode("_e").alias("e"), (F.size("_e") > 1).alias("_shared"))
+    return (entries.groupBy(F.col("e.split").alias("split"))
+            .agg(F.sum("e._n").alias("reviews"),
+                 F.sum(F.when(F.col("_shared"), F.col("e._n")).otherwise(F.lit(0))).alias("shared_text"))
+            .withColumn("shared_share", F.col("shared_text") / F.col("reviews")))

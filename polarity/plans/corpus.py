@@ -147,6 +147,13 @@ def preprocess_encode(spark: SparkSession, tables_dir: str, test_size: float = T
     return load_encoded(spark, path, "train").unionByName(load_encoded(spark, path, "test"))
 
 
+def split_leakage_by_text(spark: SparkSession, tables_dir: str, test_size: float = TEST_SIZE) -> DataFrame:
+    """After the seeded 80/20 re-split, how many reviews of each split share
+    their exact text with a review of the other split."""
+    split = C.train_test_split(clean_corpus(spark, tables_dir).drop("split"), test_size=test_size)
+    return C.split_leakage(split).select("split", "reviews", "shared_text", "shared_share")
+
+
 def make_batches(spark: SparkSession, tables_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Training batches of the encoded examples of each split."""
     encoded = preprocess_encode(spark, tables_dir)
@@ -209,3 +216,13 @@ TOKENIZE_WORDS_SQL = f"""WITH {CLEAN_SQL},
         FROM e LEFT JOIN w ON w.piece = e.tok CROSS JOIN unk GROUP BY review_id)
 SELECT t.review_id, coalesce(m.ids, []::INTEGER[]) AS token_ids, len(t.toks)::INTEGER AS n_tokens
 FROM t LEFT JOIN m USING (review_id)"""
+
+SPLIT_LEAKAGE_SQL = f"""WITH {CLEAN_SQL},
+  r AS (SELECT review_id, text,
+               row_number() OVER (ORDER BY md5('42:' || review_id::VARCHAR), review_id) AS rn,
+               count(*) OVER () AS n FROM clean),
+  s AS (SELECT text, CASE WHEN rn <= ceil(n * 2 / 10) THEN 'test' ELSE 'train' END AS split FROM r),
+  t AS (SELECT text, count(DISTINCT split) AS k FROM s GROUP BY text)
+SELECT split, count(*) AS reviews, count(*) FILTER (WHERE k > 1) AS shared_text,
+       count(*) FILTER (WHERE k > 1) / count(*) AS shared_share
+FROM s JOIN t USING (text) GROUP BY split"""

@@ -40,3 +40,16 @@ SELECT event_id, record_pos, bucket, 's3://' || bucket || '/' || key AS input_pa
        's3://' || bucket || '/batch/output/' AS output_prefix,
        'Batch-Transform-' || strftime(event_time::TIMESTAMPTZ AT TIME ZONE 'UTC', '%Y-%m-%d-%H-%M-%S') AS job_name
 FROM x WHERE event_name LIKE 'ObjectCreated%' AND starts_with(key, 'batch/input/') AND NOT ends_with(key, '/')"""
+
+RECONCILE_SQL = r"""
+WITH f AS (SELECT event_id, arg_min(payload, (received_at, payload)) AS payload FROM file_events GROUP BY event_id),
+  ok AS (SELECT event_id, payload FROM f WHERE payload IS NOT NULL AND json_valid(payload)),
+  r AS (SELECT event_id, unnest(range(json_array_length(payload, '$.Records')::BIGINT)) AS pos, payload FROM ok),
+  x AS (SELECT json_extract_string(payload, '$.Records[' || pos || '].eventName') AS event_name,
+               url_decode(replace(json_extract_string(payload, '$.Records[' || pos || '].s3.object.key'), '+', ' ')) AS key
+        FROM r),
+  done AS (SELECT DISTINCT 'batch/input/' || regexp_replace(regexp_extract(key, '[^/]*$'), '\.out$', '') AS file_key
+           FROM x WHERE event_name LIKE 'ObjectCreated%' AND starts_with(key, 'batch/output/') AND ends_with(key, '.out')),
+  i AS (SELECT DISTINCT file_key FROM batch_lines)
+SELECT i.file_key, CASE WHEN d.file_key IS NULL THEN 'pending' ELSE 'done' END AS state
+FROM i LEFT JOIN done d USING (file_key)"""

@@ -184,3 +184,13 @@ WITH s AS ({REGISTRY_STATE_SQL})
 SELECT model_group, arg_max(version, (registered_at, version)) AS version,
        arg_max(run_id, (registered_at, version)) AS run_id, arg_max(model_path, (registered_at, version)) AS model_path
 FROM s WHERE status = 'Approved' GROUP BY model_group"""
+
+BEST_TRIAL_SQL = f"""
+WITH {_LOG_METRICS_SQL},
+  e AS (SELECT run_id AS component_id, arg_max(value, (ts, -value)) AS objective FROM m
+        WHERE metric_name = 'eval_loss' AND value IS NOT NULL GROUP BY run_id),
+  c AS (SELECT tuning_job, component_id, objective FROM components JOIN e USING (component_id)
+        WHERE tuning_job IS NOT NULL)
+SELECT tuning_job, arg_min(component_id, (objective, component_id)) AS component_id, min(objective) AS objective,
+       count(*) AS candidates
+FROM c GROUP BY tuning_job"""

@@ -19,6 +19,7 @@ from tests.conftest import assert_same, rows_of
     (P.prepare_corpus_files, P.PREPARE_CORPUS_SQL),
     (P.build_vocab, P.BUILD_VOCAB_SQL),
     (P.tokenize_words, P.TOKENIZE_WORDS_SQL),
+    (P.split_leakage_by_text, P.SPLIT_LEAKAGE_SQL),
 ])
 def test_against_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
@@ -96,3 +97,12 @@ def test_profile_and_distinct(spark, tables):
         "unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{N}]+|[^\\s\\p{L}\\p{N}]')) t FROM clean) GROUP BY split").fetchall())
     for r in P.approx_distinct_tokens(spark, tables).collect():
         assert abs(r.distinct_tokens - exact[r.split]) <= 0.02 * exact[r.split]
+
+
+def test_split_leakage_counts_reposts(spark):
+    # Made-up rows: one text reposted across splits, one repeated within a split.
+    rows = [(1, "train", "same"), (2, "test", "same"), (3, "train", "same"), (4, "train", "solo"),
+            (5, "test", "dup"), (6, "test", "dup")]
+    df = spark.createDataFrame(rows, "review_id long, split string, text string")
+    got = {r.split: (r.reviews, r.shared_text) for r in C.split_leakage(df).collect()}
+    assert got == {"train": (3, 2), "test": (3, 1)}

@@ -19,6 +19,8 @@ from tests.conftest import assert_same
     (P.registry_current_status, P.REGISTRY_STATE_SQL),
     (P.approved_model, P.APPROVED_MODEL_SQL),
     (PF.decode_file_events, PF.DECODE_FILE_EVENTS_SQL),
+    (PF.reconcile_completed_inputs, PF.RECONCILE_SQL),
+    (P.best_trial_per_tuning_job, P.BEST_TRIAL_SQL),
 ])
 def test_against_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
