@@ -80,3 +80,33 @@ def test_approved_batch(spark, tables):
     assert {(r.file_key, r.line_no) for r in rows} == plain
     with pytest.raises(LookupError):
         P.batch_transform_approved(spark, tables, group="no-such-group")
+
+
+def test_read_scoring_files_numbers_lines(spark, scratch):
+    import os
+    # Made-up scoring files, one large enough to be read by several tasks.
+    big = [f'{i % 2},"review number {i}, with a comma"' for i in range(30000)]
+    small = ["label,text", '1,"fine"', "", "0,plain"]
+    os.makedirs(os.path.join(scratch, "in", "sub"))
+    for name, lines in (("in/big.csv", big), ("in/sub/small.csv", small)):
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    from polarity.sources.csv_io import read_scoring_files
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_scoring_files(spark, os.path.join(scratch, "in"), root=os.path.join(scratch, "in")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {(r.file_key, r.line_no): r.line for r in rows}
+    assert {k: v for k, v in got.items() if k[0] == "big.csv"} == {("big.csv", i): x for i, x in enumerate(big)}
+    assert {k[1]: v for k, v in got.items() if k[0] == "sub/small.csv"} == dict(enumerate(small))
+
+
+def test_predictions_round_trip(spark, tables, scratch):
+    import os
+    scored = P.batch_transform_files(spark, tables)
+    S.write_predictions(scored, os.path.join(scratch, "out"))
+    back = S.read_predictions(spark, os.path.join(scratch, "out"))
+    assert back.count() == scored.count()
+    names = {r.output_file for r in back.select("output_file").distinct().collect()}
+    assert all(n.endswith(".out") for n in names)
