@@ -16,7 +16,7 @@ from pyspark.sql.functions import pandas_udf
 
 @pandas_udf("string")
 def _shortest_repr(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None or pd.isna(v) and not isinstance(v, float) else repr(float(v)))
+    return values.map(lambda v: None if v is None else repr(float(v)))
 
 
 def shortest_repr(col: Column) -> Column:

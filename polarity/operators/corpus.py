@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from polarity.functions.text import normalized_label, normalized_split, order_key
 
-CLEAN_COLUMNS = ("review_id", "split", "label", "text")
-
 # Hex digits of the md5 order key used to cut the key space into buckets of
 # near-equal size (md5 is uniform); 4 digits give 65,536 buckets.
 RANK_PREFIX_DIGITS = 4

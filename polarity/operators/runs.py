@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The metric names the training and evaluation jobs print in their log dicts.
 METRIC_NAMES = ("loss", "learning_rate", "epoch", "eval_loss", "eval_accuracy", "eval_f1",
@@ -299,7 +298,3 @@ def best_run_per_experiment(reports: DataFrame, links: DataFrame, components: Da
             .join(params, on="run_id", how="left")
             .select("experiment", "run_id", "family", "accuracy", "runs",
                     F.coalesce("params", empty).alias("params")))
-
-
-PARAM_SCHEMA = T.StructType([T.StructField("component_id", T.StringType()), T.StructField("seq", T.LongType()),
-                             T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
