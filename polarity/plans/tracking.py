@@ -105,16 +105,25 @@ def approved_model(spark: SparkSession, tables_dir: str, order: str = "newest")
 
 
 def register_models(spark: SparkSession, tables_dir: str, group: str | None = None,
-                    threshold: float = 0.0) -> DataFrame:
+                    threshold: float = 0.0, registry_path: str | None = None) -> DataFrame:
     """Register every run that passed the gate as the next version of a group
     (by default the group with most events), pending manual approval.  The new
-    packages, with their reports, are appended to a registry table."""
-    from polarity.sources.registry import append_packages
+    packages, with their reports, are appended to the registry table at
+    ``registry_path`` (a fresh one by default); runs already in the change feed
+    or in that table are skipped, so applying the job twice adds nothing."""
+    from polarity.sources.registry import append_packages, read_packages
     events = read_table(spark, tables_dir, "model_packages")
     group = group or R.busiest_group(events)
+    path = registry_path or os.path.join(work_dir(spark, "register_models"), "registry")
+    known = events.select("model_group", "version", "run_id")
+    appended = read_packages(spark, path)
+    if appended is not None:
+        known = known.unionByName(appended.select("model_group", "version", "run_id"))
     gate = R.quality_gate(read_table(spark, tables_dir, "eval_reports"), threshold)
-    new = R.next_versions(gate, events, group)
-    path = os.path.join(work_dir(spark, "register_models"), "registry")
+    new = R.next_versions(gate, known, group)
+    staged = os.path.join(work_dir(spark, "register_models_batch"), "new")
+    new.write.mode("overwrite").parquet(staged)
+    new = spark.read.parquet(staged)
     append_packages(new, path)
     return new.select("model_group", "version", "run_id", "status", "accuracy")
 

@@ -55,3 +55,12 @@ def upsert_state(spark: SparkSession, updates: DataFrame, path: str, keys, versi
 def append_packages(packages: DataFrame, path: str) -> None:
     """Append newly registered packages (with their reports) to the registry."""
     packages.withColumn("registered_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def read_packages(spark: SparkSession, path: str) -> DataFrame | None:
+    """Packages appended so far, or None when the registry table does not exist yet."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return None
+    return spark.read.parquet(path)

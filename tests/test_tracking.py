@@ -98,3 +98,12 @@ def test_analytics_and_leaderboards(spark, tables):
     best = P.best_run_per_experiment(spark, tables).collect()
     assert all(r.runs >= 1 for r in best)
     assert P.register_models(spark, tables).count() >= 0
+
+
+def test_register_twice_adds_nothing(spark, tables, scratch):
+    import os
+    registry = os.path.join(scratch, "registry")
+    first = P.register_models(spark, tables, registry_path=registry).collect()
+    second = P.register_models(spark, tables, registry_path=registry).collect()
+    assert first and not second
+    assert spark.read.parquet(registry).count() == len(first)
