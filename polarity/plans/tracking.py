@@ -203,3 +203,38 @@ WITH {_LOG_METRICS_SQL},
 SELECT tuning_job, arg_min(component_id, (objective, component_id)) AS component_id, min(objective) AS objective,
        count(*) AS candidates
 FROM c GROUP BY tuning_job"""
+
+_GATE_SQL = """
+  latest AS (SELECT run_id, arg_max({'r': report, 'w': written_at}, (written_at, report)) AS x FROM eval_reports
+             GROUP BY run_id),
+  gate AS (SELECT run_id, x.w AS written_at,
+                  CASE WHEN json_valid(x.r) AND json_type(x.r, '$.binary_classification_metrics.accuracy.value')
+                            IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                       THEN json_extract(x.r, '$.binary_classification_metrics.accuracy.value')::DOUBLE END AS accuracy
+           FROM latest)"""
+
+BEST_RUN_SQL = f"""
+WITH {_GATE_SQL},
+  tr AS (SELECT component_id AS run_id, family FROM components WHERE job_type = 'Training'),
+  ex AS (SELECT DISTINCT experiment, component_id AS run_id FROM trial_links),
+  c AS (SELECT experiment, run_id, family, accuracy FROM ex JOIN tr USING (run_id) JOIN gate USING (run_id)
+        WHERE accuracy IS NOT NULL),
+  best AS (SELECT experiment, arg_min({{'run': run_id, 'fam': family, 'acc': accuracy}}, (-accuracy, run_id)) AS b,
+                  count(*) AS runs FROM c GROUP BY experiment),
+  d AS (SELECT DISTINCT * FROM param_log),
+  cur AS (SELECT component_id, name, arg_max({{'v': value}}, seq).v AS value FROM d GROUP BY component_id, name),
+  pm AS (SELECT component_id, map_from_entries(list({{'k': name, 'v': value}})) AS params FROM cur GROUP BY component_id)
+SELECT experiment, b.run AS run_id, b.fam AS family, b.acc AS accuracy, runs, coalesce(params, MAP {{}}) AS params
+FROM best LEFT JOIN pm ON pm.component_id = b.run"""
+
+REGISTER_MODELS_SQL = f"""
+WITH {_GATE_SQL},
+  e AS (SELECT DISTINCT ON (event_id) * FROM model_packages),
+  g AS (SELECT model_group FROM e GROUP BY model_group ORDER BY count(*) DESC, model_group LIMIT 1),
+  ing AS (SELECT mp.* FROM model_packages mp JOIN g USING (model_group)),
+  top AS (SELECT coalesce(max(version), 0) AS top FROM ing),
+  fresh AS (SELECT * FROM gate WHERE accuracy >= 0 AND run_id NOT IN (SELECT run_id FROM ing))
+SELECT (SELECT model_group FROM g) AS model_group,
+       (top + row_number() OVER (ORDER BY written_at, run_id))::INTEGER AS version,
+       run_id, 'PendingManualApproval' AS status, accuracy
+FROM fresh, top"""

@@ -21,6 +21,8 @@ from tests.conftest import assert_same
     (PF.decode_file_events, PF.DECODE_FILE_EVENTS_SQL),
     (PF.reconcile_completed_inputs, PF.RECONCILE_SQL),
     (P.best_trial_per_tuning_job, P.BEST_TRIAL_SQL),
+    (P.best_run_per_experiment, P.BEST_RUN_SQL),
+    (P.register_models, P.REGISTER_MODELS_SQL),
 ])
 def test_against_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
