@@ -83,19 +83,26 @@ def score_batch_approved(batch: DataFrame, events: DataFrame, group: str, model:
     """One micro-batch: resolve the serving version of each file, score lines
     of served files, record lines of unserved files as errors.  Outputs are
     written under ``batch_id=<n>`` and overwritten on replay (idempotent)."""
-    intervals = status_intervals(events, group)
-    if intervals.filter(F.col("status") == "Approved").limit(1).count() == 0:
-        raise LookupError(f"model group {group!r} has no approved version")
-    files = batch.select("file_key", "file_modified").distinct()
-    served = approved_at(files, intervals)
-    lines = batch.join(served, on="file_key", how="left")
-    ok = S.score_lines(lines.filter(F.col("model_version").isNotNull()), model).join(
-        lines.select("file_key", "line_no", "model_version"), on=["file_key", "line_no"])
-    ok.select("file_key", "line_no", "model_version", "logits", "prediction") \
-        .write.mode("overwrite").parquet(os.path.join(dst, f"batch_id={batch_id}"))
-    (lines.filter(F.col("model_version").isNull())
-     .select("file_key", "line_no", F.lit("no approved model version").alias("error"))
-     .write.mode("overwrite").parquet(os.path.join(errors_dst, f"batch_id={batch_id}")))
+    # The registry's intervals (one row per event of the group) and the
+    # micro-batch are each read by several actions below, so both are cached
+    # for the duration of the batch.
+    intervals = status_intervals(events, group).cache()
+    batch = batch.cache()
+    try:
+        if intervals.filter(F.col("status") == "Approved").limit(1).count() == 0:
+            raise LookupError(f"model group {group!r} has no approved version")
+        files = batch.select("file_key", "file_modified").distinct()
+        served = approved_at(files, intervals)
+        lines = batch.join(served, on="file_key", how="left")
+        ok = S.score_lines(lines.filter(F.col("model_version").isNotNull()), model, keep=["model_version"])
+        ok.select("file_key", "line_no", "model_version", "logits", "prediction") \
+            .write.mode("overwrite").parquet(os.path.join(dst, f"batch_id={batch_id}"))
+        (lines.filter(F.col("model_version").isNull())
+         .select("file_key", "line_no", F.lit("no approved model version").alias("error"))
+         .write.mode("overwrite").parquet(os.path.join(errors_dst, f"batch_id={batch_id}")))
+    finally:
+        batch.unpersist()
+        intervals.unpersist()
 
 
 def score_stream_approved(spark: SparkSession, src: str, events: DataFrame, group: str, dst: str,
