@@ -231,7 +231,12 @@ def registry_state(events: DataFrame) -> DataFrame:
     """Current state per (model_group, version): run and path of the first
     event, registered_at, the status of the latest event by event_time (ties to
     the larger event_id) with its time, and the number of distinct events."""
-    ev = distinct_registry_events(events)
+    return state_from_events(distinct_registry_events(events))
+
+
+def state_from_events(ev: DataFrame) -> DataFrame:
+    """The per-package state of ``registry_state`` from events that are
+    already distinct and in canonical case (a batch table or a stream)."""
     return ev.groupBy("model_group", "version").agg(
         F.min(F.struct("event_time", "event_id", "run_id", "model_path")).alias("_first"),
         F.max(F.struct("event_time", "event_id", "status")).alias("_last"),

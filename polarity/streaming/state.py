@@ -35,13 +35,7 @@ def registry_status_stream(spark: SparkSession, src: str, state_path: str, check
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     events = reader.parquet(src).dropDuplicates(["event_id"]).withColumn("status", R.canonical_status("status"))
-    state = events.groupBy("model_group", "version").agg(
-        F.min(F.struct("event_time", "event_id", "run_id", "model_path")).alias("_first"),
-        F.max(F.struct("event_time", "event_id", "status")).alias("_last"),
-        F.count(F.lit(1)).alias("events")).select(
-        "model_group", "version", F.col("_first.run_id").alias("run_id"),
-        F.col("_first.model_path").alias("model_path"), F.col("_first.event_time").alias("registered_at"),
-        F.col("_last.status").alias("status"), F.col("_last.event_time").alias("status_at"), "events")
+    state = R.state_from_events(events)
     return (state.writeStream.outputMode("update").foreachBatch(_upserting(spark, state_path, ["model_group", "version"]))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
