@@ -238,3 +238,18 @@ SELECT (SELECT model_group FROM g) AS model_group,
        (top + row_number() OVER (ORDER BY written_at, run_id))::INTEGER AS version,
        run_id, 'PendingManualApproval' AS status, accuracy
 FROM fresh, top"""
+
+EXPERIMENT_ANALYTICS_SQL = f"""
+WITH {_LOG_METRICS_SQL},
+  st AS (SELECT run_id AS component_id, metric_name, min(value) AS mn, max(value) AS mx, avg(value) AS av,
+                stddev_samp(value) AS sd, arg_max(value, (ts, value)) AS last, count(*) AS cnt
+         FROM m WHERE value IS NOT NULL GROUP BY ALL),
+  mp AS (SELECT component_id, map_from_entries(list({{'k': metric_name, 'v': {{'min': mn, 'max': mx, 'avg': av,
+                'stddev': sd, 'last': last, 'count': cnt}}}})) AS metrics FROM st GROUP BY component_id),
+  pd AS (SELECT DISTINCT * FROM param_log),
+  cur AS (SELECT component_id, name, arg_max({{'v': value}}, seq).v AS value FROM pd GROUP BY component_id, name),
+  pm AS (SELECT component_id, map_from_entries(list({{'k': name, 'v': value}})) AS params FROM cur GROUP BY component_id),
+  l AS (SELECT DISTINCT experiment, trial, component_id FROM trial_links)
+SELECT experiment, trial, component_id, job_type, status, coalesce(params, MAP {{}}) AS params,
+       coalesce(metrics, MAP {{}}) AS metrics
+FROM l JOIN components USING (component_id) LEFT JOIN pm USING (component_id) LEFT JOIN mp USING (component_id)"""

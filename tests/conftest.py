@@ -59,6 +59,8 @@ def duck(tables_dir: str):
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -88,14 +90,18 @@ def sql_rows(tables_dir: str, sql: str, columns):
     return sorted((tuple(_norm(r[i]) for i in idx) for r in out), key=repr)
 
 
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, tables_dir, sql, columns=None, tol=1e-7):
     cols = columns or df.columns
     got = rows_of(df, cols)
     want = sql_rows(tables_dir, sql, cols)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= tol * max(1.0, abs(b)), (g, w)
-            else:
-                assert a == b, (g, w)
+        assert _close(g, w, tol), (g, w)

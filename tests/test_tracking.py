@@ -6,7 +6,7 @@ from polarity.operators import files as FE
 from polarity.operators import runs as R
 from polarity.plans import files as PF
 from polarity.plans import tracking as P
-from tests.conftest import assert_same
+from tests.conftest import assert_same, duck
 
 
 @pytest.mark.parametrize("job,sql", [
@@ -23,6 +23,7 @@ from tests.conftest import assert_same
     (P.best_trial_per_tuning_job, P.BEST_TRIAL_SQL),
     (P.best_run_per_experiment, P.BEST_RUN_SQL),
     (P.register_models, P.REGISTER_MODELS_SQL),
+    (P.experiment_analytics, P.EXPERIMENT_ANALYTICS_SQL),
 ])
 def test_against_sql(spark, tables, job, sql):
     assert_same(job(spark, tables), tables, sql)
@@ -109,3 +110,18 @@ def test_register_twice_adds_nothing(spark, tables, scratch):
     second = P.register_models(spark, tables, registry_path=registry).collect()
     assert first and not second
     assert spark.read.parquet(registry).count() == len(first)
+
+
+def test_format_results_matches_python_repr(spark, tables):
+    con = duck(tables)
+    rows = con.execute(f"""
+        WITH s AS ({P.SCRAPED_METRICS_SQL}),
+          f AS (SELECT run_id, metric_name AS key, arg_max(value, (ts, value)) AS value FROM s
+                WHERE starts_with(metric_name, 'eval_') OR metric_name = 'epoch' GROUP BY ALL)
+        SELECT * FROM f WHERE run_id IN (SELECT run_id FROM f WHERE starts_with(key, 'eval_'))""").fetchall()
+    want = {}
+    for run, key, value in rows:
+        want.setdefault(run, []).append((key, f"{key} = {value!r}"))
+    expected = {(run, i + 1, line) for run, items in want.items() for i, (_, line) in enumerate(sorted(items))}
+    got = {(r.run_id, r.line_no, r.line) for r in P.format_results(spark, tables).collect()}
+    assert got == expected
