@@ -213,14 +213,15 @@ def _class_totals(points: DataFrame, by) -> DataFrame:
     return points.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
 
 
-def roc_curve(scored: DataFrame, by=("run_id",), drop_intermediate: bool = True) -> DataFrame:
+def roc_curve(scored: DataFrame, by=("run_id",), drop_intermediate: bool = True,
+              points: DataFrame | None = None) -> DataFrame:
     """ROC points ``(point_no, fpr, tpr)`` per group; groups lacking a class give none.
 
     Distinct scores descending; keep the first and last points and every point
     whose count increment differs from the next one's; (0, 0) comes first.
     """
     by = list(by)
-    points = score_points(scored, by)
+    points = points if points is not None else score_points(scored, by)
     totals = _class_totals(points, by).filter((F.col("P") > 0) & (F.col("N") > 0))
     run = ordered_running(points.join(totals.select(*by), on=by, how="left_semi"), by, "score", ["pos", "neg"],
                           plain_below=PLAIN_WINDOW_ROWS)
@@ -239,7 +240,7 @@ def roc_curve(scored: DataFrame, by=("run_id",), drop_intermediate: bool = True)
                     (F.col("fp") / F.col("N")).alias("fpr"), (F.col("tp") / F.col("P")).alias("tpr")))
 
 
-def pr_curve(scored: DataFrame, by=("run_id",)) -> DataFrame:
+def pr_curve(scored: DataFrame, by=("run_id",), points: DataFrame | None = None) -> DataFrame:
     """Precision-recall points ``(point_no, precision, recall)`` per group.
 
     Points run from the highest threshold down to the first of full recall,
@@ -247,7 +248,7 @@ def pr_curve(scored: DataFrame, by=("run_id",)) -> DataFrame:
     Groups without positives give none.
     """
     by = list(by)
-    points = score_points(scored, by)
+    points = points if points is not None else score_points(scored, by)
     totals = _class_totals(points, by).filter(F.col("P") > 0)
     run = ordered_running(points.join(totals.select(*by), on=by, how="left_semi"), by, "score", ["pos", "neg"],
                           plain_below=PLAIN_WINDOW_ROWS)
@@ -374,9 +375,10 @@ def evaluation_report(scored: DataFrame, by=("run_id",)) -> DataFrame:
     cm = F.create_map(
         F.lit("0"), F.create_map(F.lit("0"), F.col("tn"), F.lit("1"), F.col("fn")),
         F.lit("1"), F.create_map(F.lit("0"), F.col("fp"), F.lit("1"), F.col("tp")))
-    roc = (roc_curve(scored, by).groupBy(*by)
+    points = score_points(scored, by)
+    roc = (roc_curve(scored, by, points=points).groupBy(*by)
            .agg(F.sort_array(F.collect_list(F.struct("point_no", "fpr", "tpr"))).alias("_roc")))
-    pr = (pr_curve(scored, by).groupBy(*by)
+    pr = (pr_curve(scored, by, points=points).groupBy(*by)
           .agg(F.sort_array(F.collect_list(F.struct("point_no", "precision", "recall"))).alias("_pr")))
     empty = F.array().cast("array<double>")
     body = (m.join(roc, on=by, how="left").join(pr, on=by, how="left")
