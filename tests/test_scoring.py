@@ -110,3 +110,25 @@ def test_predictions_round_trip(spark, tables, scratch):
     assert back.count() == scored.count()
     names = {r.output_file for r in back.select("output_file").distinct().collect()}
     assert all(n.endswith(".out") for n in names)
+
+
+def test_score_drift_by_day(spark, tables):
+    import bisect
+    import math
+    rows = {r.day: r for r in P.score_drift_by_day(spark, tables).collect()}
+    con = duck(tables)
+    want = con.execute(f"""WITH {P._PARSED_LINES_SQL},
+        m AS (SELECT strftime(file_modified AT TIME ZONE 'UTC', '%Y-%m-%d') AS day,
+                     {P._MARGIN_SQL.format(text="text")} AS margin
+              FROM q JOIN batch_lines USING (file_key, line_no) WHERE ok AND NOT is_header)
+        SELECT day, list(margin ORDER BY margin) FROM m GROUP BY day""").fetchall()
+    assert set(rows) == {d for d, _ in want}
+    for day, margins in want:
+        probs = sorted(1 / (1 + math.exp(-m / 100)) for m in margins)
+        r = rows[day]
+        assert r.lines == len(probs)
+        assert abs(r.mean_score - sum(probs) / len(probs)) < 1e-9
+        assert abs(r.positive_share - sum(m > 0 for m in margins) / len(margins)) < 1e-12
+        for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            rank = bisect.bisect_right(probs, v + 1e-12)
+            assert abs(rank - q * len(probs)) <= 0.01 * len(probs) + 1
