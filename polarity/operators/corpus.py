@@ -40,22 +40,28 @@ def with_validity(reviews: DataFrame) -> DataFrame:
                 F.when(F.col("text").isNull(), F.lit("text"))), lambda x: x.isNotNull())))
 
 
-def clean_reviews(reviews: DataFrame) -> DataFrame:
+def checked_reviews(reviews: DataFrame) -> DataFrame:
+    """Distinct reviews with their normalised values and validity reasons, the
+    common input of ``clean_reviews`` and ``quarantined_reviews``."""
+    return with_validity(distinct_reviews(reviews))
+
+
+def clean_reviews(reviews: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Valid distinct reviews: ``review_id, split, label, text``.
 
     Valid means split is train/test after trim and lower-case, the trimmed
     label reads as the number 0 or 1, and text is not null.  Text is kept byte
     for byte; reposts under new ids stay separate rows.
     """
-    checked = with_validity(distinct_reviews(reviews))
+    checked = checked if checked is not None else checked_reviews(reviews)
     return (checked.filter(F.size("reasons") == 0)
             .select("review_id", F.col("split_n").alias("split"),
                     F.col("label_n").cast("int").alias("label"), "text"))
 
 
-def quarantined_reviews(reviews: DataFrame) -> DataFrame:
+def quarantined_reviews(reviews: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Invalid distinct reviews with the raw values and a comma-separated reason."""
-    checked = with_validity(distinct_reviews(reviews))
+    checked = checked if checked is not None else checked_reviews(reviews)
     return (checked.filter(F.size("reasons") > 0)
             .select("review_id", "split", "label", "text",
                     F.concat_ws(",", "reasons").alias("reason")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,15 @@ def ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     invalid reviews with reasons; return the clean table as written."""
     root = work_dir(spark, "ingest_reviews")
     reviews = _reviews(spark, tables_dir)
-    C.clean_reviews(reviews).write.mode("overwrite").parquet(os.path.join(root, "clean"))
-    C.quarantined_reviews(reviews).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    # Both outputs come from one deduplication; its result is kept (spilling
+    # to disk as needed) for the two writes, and recomputed only for blocks
+    # lost with an executor.
+    checked = C.checked_reviews(reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        C.clean_reviews(reviews, checked).write.mode("overwrite").parquet(os.path.join(root, "clean"))
+        C.quarantined_reviews(reviews, checked).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    finally:
+        checked.unpersist()
     return spark.read.parquet(os.path.join(root, "clean"))
 
 
