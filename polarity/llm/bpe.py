@@ -137,7 +137,7 @@ class Vocabulary:
         known, older = self.known, self.older
         known.update((c, older[c]) for c in chunks if c in older)
         parts = {c: self.split(c) for c in chunks if c not in older}
-        words = {w for w in chain.from_iterable(parts.values()) if w not in known}
+        words = {w for w in set(chain.from_iterable(parts.values())) if w not in known}
         known.update((w, older[w]) for w in words if w in older)
         known.update(self.resolve([w for w in words if w not in older]))
         for chunk, inside in parts.items():
@@ -150,7 +150,7 @@ class Vocabulary:
             parts = [_chunks(text) if text else [] for text in texts[at : at + _BLOCK_TEXTS]]
             if len(self.known) > REMEMBERED:
                 self.known, self.older = {}, self.known
-            self._learn({c for c in chain.from_iterable(parts) if c not in self.known})
+            self._learn({c for c in set(chain.from_iterable(parts)) if c not in self.known})
             for part in parts:
                 yield np.frombuffer(b"".join(map(self.known.__getitem__, part)), np.int32)
 
