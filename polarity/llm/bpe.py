@@ -19,6 +19,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -64,19 +65,9 @@ def byte_hashes(tokens: list[bytes]) -> np.ndarray:
 class Vocabulary:
     """Token bytes by rank; the rank is the token's id."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-
-    @classmethod
-    def load(cls, path: str) -> Vocabulary:
-        with open(path, "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
-
-    def __getstate__(self):
-        return self.ranks
-
-    def __setstate__(self, ranks):
-        self.ranks = ranks
+    def __init__(self, source: bytes):
+        self.source = source
+        self.ranks = ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, source.splitlines())}
         self.tokens = list(ranks)
         self.whole = PerfectHash(byte_hashes(self.tokens))
         self.by_index = np.zeros(len(ranks), np.int64)
@@ -93,6 +84,9 @@ class Vocabulary:
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def __reduce__(self):
+        return vocabulary, (self.source,)
+
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Ids of a pre-token that is not a token itself."""
         pair, push, pop, n = self.pairs.get, heapq.heappush, heapq.heappop, len(word)
@@ -158,12 +152,23 @@ class Vocabulary:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def vocabulary(source: bytes) -> Vocabulary:
+    """The vocabulary of a rank file's content; a process keeps one and what it remembers."""
+    return Vocabulary(source)
+
+
+def load_vocabulary(path: str) -> Vocabulary:
+    with open(path, "rb") as file:
+        return vocabulary(file.read())
+
+
 class Tokenizer:
     """Columns that encode texts and decode ids; the vocabulary is broadcast once (under 1 MB)."""
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None):
         path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-        shared = spark.sparkContext.broadcast(Vocabulary.load(path))
+        shared = spark.sparkContext.broadcast(load_vocabulary(path))
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polarity.llm.bpe import RANK_FILE, Vocabulary
+from polarity.llm.bpe import RANK_FILE, load_vocabulary
 from polarity.llm.perfect_hash import PerfectHash
 from polarity.llm.shared import column, cut_lineage
 from polarity.llm.words import mix64, span_hashes, word_blocks
@@ -195,7 +195,7 @@ def train(labelled: DataFrame, rank_file: str | None = None, sample_texts: int =
     if not languages:
         return None
     path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    tokens = [t for t in Vocabulary.load(path).ranks if len(t) <= LONGEST_PIECE]
+    tokens = [t for t in load_vocabulary(path).ranks if len(t) <= LONGEST_PIECE]
     chances = np.full((len(tokens), len(languages)), 1 / len(tokens))
     for _ in range(ROUNDS):
         model = spark.sparkContext.broadcast(LanguageModel(languages, tokens, chances))

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from polarity.llm.shared import column, cut_lineage
+from polarity.llm.shared import column, cut_lineage, join_small
 from polarity.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -182,9 +182,11 @@ def redact(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame
     """``docs`` with personal data replaced by the name of its kind, such as ``<EMAIL>``."""
     found = find_personal_data(docs, id, text).select(column(id).alias("id"), F.concat("base", "added").alias("spans"))
     found = found.where(F.size("spans") > 0).groupBy("id").agg(F.first("spans").alias("spans"))
-    joined = docs.join(found, column(id) == found["id"], "left")
-    masked = F.when(F.col("spans").isNull(), column(text)).otherwise(_mask(column(text), F.col("spans")))
-    return joined.select(*[masked.alias(c) if c == text else docs[f"`{c}`"] for c in docs.columns])
+    rows = docs.select(column(id).alias("id"), F.struct(*[column(c) for c in docs.columns]).alias("row"))
+    whole = F.col("row").getField(text)
+    masked = F.when(F.col("spans").isNull(), whole).otherwise(_mask(whole, F.col("spans")))
+    return join_small(rows, found, "id", "left").select(
+        *[(masked if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
