@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polarity.llm import bpe, decontam, neardup, pii, quality
-from polarity.llm.shared import cut_lineage
+from polarity.llm.shared import cut_lineage, join_small
 from polarity.sources.tables import read_table
 
 
@@ -22,15 +22,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the least id of each class of near-duplicates."""
-    classes = neardup.near_duplicates(docs)
+    classes = cut_lineage(neardup.near_duplicates(docs))
     extra = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns)
+    repeated = cut_lineage(classes.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    kept = join_small(docs, extra.union(repeated).distinct(), "doc_id", "left_anti")
+    if not repeated.isEmpty():
+        again = docs.join(repeated.join(extra, "doc_id", "left_anti"), "doc_id", "left_semi")
+        kept = kept.union(again.select(*kept.columns).dropDuplicates(["doc_id"]))
+    return kept.select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     found = decontam.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return join_small(docs, found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
