@@ -39,9 +39,14 @@ def normalized_split(split) -> Column:
     return F.when(s.isin(*SPLITS), s)
 
 
+# Java also reads "1d" and "0f" as numbers.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def label_number(label) -> Column:
     """The trimmed label read as a number, null when it is not one."""
-    return F.trim(col_of(label).cast("string")).try_cast("double")
+    text = F.trim(col_of(label).cast("string"))
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def normalized_label(label) -> Column:

@@ -27,9 +27,13 @@ def scrape_training_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten training/evaluation metrics of every log line, written as a
     metric table partitioned by run and returned from that table."""
     out = os.path.join(work_dir(spark, "scrape_training_metrics"), "metrics")
-    (scraped_metrics(spark, tables_dir).repartition("run_id")
+    # Rows of one run are spread over several tasks, so that a long run is not
+    # written by one of them.
+    spread = F.pmod(F.xxhash64("ts", "metric_name"), F.lit(8))
+    (scraped_metrics(spark, tables_dir).repartition("run_id", spread)
      .write.mode("overwrite").partitionBy("run_id").parquet(out))
-    return spark.read.parquet(out).select("run_id", "ts", "metric_name", "value")
+    metrics = scraped_metrics(spark, tables_dir)
+    return spark.read.schema(metrics.schema).parquet(out).select("run_id", "ts", "metric_name", "value")
 
 
 def extract_metrics_by_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,3 +15,11 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table.  Columns are pruned and filters pushed down by Catalyst."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Read a Parquet folder, or None when it does not exist yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    return spark.read.schema(schema).parquet(path)

@@ -8,6 +8,7 @@ state; the file sink's commit log makes output exactly-once across restarts.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,11 +37,12 @@ def read_lines_stream(spark: SparkSession, src: str, max_files_per_trigger: int
 
 def score_stream(spark: SparkSession, src: str, dst: str, checkpoint: str, model: S.HashedTokenScorer | None = None,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 clean_source: str | None = None) -> StreamingQuery:
+                 clean_source: str | None = None, archive_dir: str | None = None) -> StreamingQuery:
     """Score each arriving file with a fixed model into a Parquet folder
-    partitioned by output file (``<input name>.out``)."""
+    partitioned by output file (``<input name>.out``).  Finished input files
+    stay, or with ``clean_source="archive"`` move to ``archive_dir``."""
     model = model or S.HashedTokenScorer()
-    lines = read_lines_stream(spark, src, max_files_per_trigger, clean_source)
+    lines = read_lines_stream(spark, src, max_files_per_trigger, clean_source, archive_dir)
     scored = S.score_lines(lines, model).withColumn(
         "output_file", F.concat(F.substring_index("file_key", "/", -1), F.lit(".out")))
     writer = (scored.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -105,17 +107,17 @@ def score_batch_approved(batch: DataFrame, events: DataFrame, group: str, model:
         intervals.unpersist()
 
 
-def score_stream_approved(spark: SparkSession, src: str, events: DataFrame, group: str, dst: str,
+def score_stream_approved(spark: SparkSession, src: str, read_events: Callable[[], DataFrame], group: str, dst: str,
                           errors_dst: str, checkpoint: str, model: S.HashedTokenScorer | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Score arriving files with the version of ``group`` approved when each
-    file arrived; the registry is read again in every micro-batch, so new
-    approvals take effect on the next batch."""
+    file arrived.  ``read_events`` opens the registry feed anew in every
+    micro-batch, so new approvals take effect on the next batch."""
     model = model or S.HashedTokenScorer()
     lines = read_lines_stream(spark, src, max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        score_batch_approved(batch, events, group, model, dst, errors_dst, batch_id)
+        score_batch_approved(batch, read_events(), group, model, dst, errors_dst, batch_id)
 
     return (lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

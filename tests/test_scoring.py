@@ -132,3 +132,37 @@ def test_score_drift_by_day(spark, tables):
         for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
             rank = bisect.bisect_right(probs, v + 1e-12)
             assert abs(rank - q * len(probs)) <= 0.01 * len(probs) + 1
+
+
+def test_long_quoted_text_parses(spark):
+    from polarity.sources.csv_io import parse_scoring_lines
+    text = 'so "good", ' * 5000
+    line = '1,"' + text.replace('"', '""') + '"'
+    df = spark.createDataFrame([("f", 0, line)], "file_key string, line_no int, line string")
+    row = parse_scoring_lines(df).first()
+    assert (row.label, row.text, row.error) == (1, text, None)
+
+
+def test_model_loads_once_per_worker(spark, scratch):
+    import os
+    import uuid
+
+    def load():
+        open(os.path.join(scratch, f"{os.getpid()}-{uuid.uuid4().hex}"), "w").close()
+        return 1
+
+    df = spark.range(1000).repartition(12)
+    for _ in range(2):
+        S.apply_model(df, load, lambda m, f: [m] * len(f), ["id"], "id long, one int", key_cols=["id"]).count()
+    loads = [name.split("-")[0] for name in os.listdir(scratch)]
+    assert loads and len(loads) == len(set(loads))
+
+
+def test_labels_and_run_ids_keep_their_text(spark, scratch):
+    from polarity.functions.text import normalized_label
+    from polarity.sources.reports import read_reports, write_reports
+    labels = ["1", " 1.0", "0e0", "1d", "0f", "x", None]
+    df = spark.createDataFrame([(x,) for x in labels], "label string")
+    assert [r[0] for r in df.select(normalized_label("label")).collect()] == [1, 1, 0, None, None, None, None]
+    write_reports(spark.createDataFrame([("007", "{}")], "run_id string, report string"), scratch + "/reports")
+    assert read_reports(spark, scratch + "/reports").first().run_id == "007"

@@ -65,3 +65,49 @@ def test_registry_stream_counts_late_and_repeated_events(spark, scratch):
     assert len(row) == 1
     r = row[0]
     assert (r.status, r.events, r.registered_at) == ("Approved", 2, day)
+
+
+def test_approvals_between_batches_take_effect(spark, scratch):
+    import datetime as dt
+    day = dt.datetime(2026, 5, 1)
+    # Made-up registry: version 2 is approved after the first file was scored.
+    schema = "event_id long, model_group string, version int, run_id string, event_time timestamp, status string, model_path string"
+    line_schema = "file_key string, line_no int, line string, file_modified timestamp"
+    src, registry, dst, errors, ckpt = (os.path.join(scratch, x) for x in ("in", "registry", "out", "errors", "ckpt"))
+    for version in (1, 2):
+        time = day + dt.timedelta(days=version)
+        spark.createDataFrame([(version, "g", version, "r", time, "Approved", "m")], schema).write.mode("append").parquet(registry)
+        spark.createDataFrame([(f"f{version}", 0, "1,good", time)], line_schema).write.mode("append").parquet(src)
+        if version == 1:
+            read = lambda: spark.read.parquet(registry)
+        SS.score_stream_approved(spark, src, read, "g", dst, errors, ckpt).awaitTermination()
+    assert {(r.file_key, r.model_version) for r in spark.read.parquet(dst).collect()} == {("f1", 1), ("f2", 2)}
+
+
+def test_finished_inputs_can_be_archived(spark, scratch):
+    import datetime as dt
+    src, dst, ckpt, archive = (os.path.join(scratch, x) for x in ("in", "out", "ckpt", "archive"))
+    for name in "ab":
+        _stage(spark, [(name, 0, "1,good", dt.datetime(2026, 5, 1))], src, name)
+        SS.score_stream(spark, src, dst, ckpt, clean_source="archive", archive_dir=archive).awaitTermination()
+    assert SS.read_scored(spark, dst).count() == 2
+
+
+def test_earliest_delivery_wins_within_and_across_batches(spark, scratch):
+    import datetime as dt
+    import json
+    from polarity.operators import files as FE
+    from polarity.streaming import events as SE
+
+    def message(event_id, minute, key):  # made-up notification
+        record = {"eventTime": "2026-05-01T00:00:00Z", "eventName": "ObjectCreated:Put",
+                  "s3": {"bucket": {"name": "b"}, "object": {"key": f"batch/input/{key}", "size": 1, "sequencer": "1"}}}
+        return event_id, dt.datetime(2026, 5, 1, 0, minute), json.dumps({"Records": [record]})
+
+    batches = [[message(1, 5, "late"), message(1, 1, "first"), message(2, 2, "x")], [message(2, 40, "again"), message(3, 41, "y")]]
+    src, dst, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    for rows in batches:
+        spark.createDataFrame(rows, SE.EVENT_SCHEMA).write.mode("append").parquet(src)
+        SE.scoring_jobs_stream(spark, src, dst, ckpt).awaitTermination()
+    want = FE.decode_file_events(spark.createDataFrame(sum(batches, []), SE.EVENT_SCHEMA))
+    assert sorted(r.input_path for r in SE.read_jobs(spark, dst).collect()) == sorted(r.input_path for r in want.collect())
