@@ -37,7 +37,7 @@ from polarity.sources.tables import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 _BLOCK_TEXTS = 200
 _SPACE_AFTER_SPACE = re.compile(r"\s ").search
 
@@ -46,12 +46,11 @@ def _chunks(text: str) -> list[str]:
     """Cut a text at single spaces, where the split pattern always starts a pre-token.
 
     Only a space after other white space may belong to a longer pre-token; a
-    text that has one stays whole.
+    text that has one stays whole, as does one with the mark used for cutting.
     """
-    if _SPACE_AFTER_SPACE(text):
+    if "\0" in text or _SPACE_AFTER_SPACE(text):
         return [text]
-    first, *rest = text.split(" ")
-    return [first, *(" " + chunk for chunk in rest)]
+    return text.replace(" ", "\0 ").split("\0")
 
 
 def byte_hashes(tokens: list[bytes]) -> np.ndarray:
