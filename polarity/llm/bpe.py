@@ -37,7 +37,7 @@ from polarity.sources.tables import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 _BLOCK_TEXTS = 200
 _SPACE_AFTER_SPACE = re.compile(r"\s ").search
 
@@ -179,11 +179,22 @@ class Tokenizer:
             for batch in batches:
                 yield pd.Series([shared.value.decode(ids.tolist()) for ids in batch], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf(T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())]))
+        def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                ids = list(shared.value.encode(list(batch)))
+                decoded = [shared.value.decode(own.tolist()) for own in ids]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         return self._encode(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` and the bytes ``decoded`` from them, in one pass."""
+        return self._round_trip(text)
+
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)
 
@@ -195,10 +206,9 @@ def tokenize(docs: DataFrame, text: str = "text", rank_file: str | None = None)
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    tokenizer = Tokenizer(spark)
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    decoded = ids.select("doc_id", "ids", tokenizer.decode(F.col("ids")).alias("decoded"))
-    return decoded.select(
+    docs = read_table(spark, tables_dir, "documents")
+    tokens = docs.select("doc_id", Tokenizer(spark).round_trip(F.col("text")).alias("tokens"))
+    return tokens.select("doc_id", "tokens.*").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
