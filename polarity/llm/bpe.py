@@ -179,21 +179,23 @@ class Tokenizer:
             for batch in batches:
                 yield pd.Series([shared.value.decode(ids.tolist()) for ids in batch], dtype=object)
 
-        @F.pandas_udf(T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())]))
-        def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        def round_trip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                ids = list(shared.value.encode(list(batch)))
-                decoded = [shared.value.decode(own.tolist()) for own in ids]
-                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+                for at in range(0, len(batch), _BLOCK_TEXTS):
+                    block = batch.iloc[at : at + _BLOCK_TEXTS]
+                    ids = list(shared.value.encode(block["text"].tolist()))
+                    decoded = [shared.value.decode(own.tolist()) for own in ids]
+                    yield pd.DataFrame({"doc_id": block["doc_id"].to_numpy(), "ids": pd.Series(ids, dtype=object),
+                                        "decoded": pd.Series(decoded, dtype=object)})
 
         self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         return self._encode(text)
 
-    def round_trip(self, text: Column) -> Column:
-        """``ids`` and the bytes ``decoded`` from them, in one pass."""
-        return self._round_trip(text)
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``ids`` of ``docs(doc_id, text)`` and the bytes ``decoded`` from them, in small blocks."""
+        return docs.select("doc_id", "text").mapInPandas(self._round_trip, "doc_id long, ids array<int>, decoded binary")
 
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)
@@ -206,9 +208,7 @@ def tokenize(docs: DataFrame, text: str = "text", rank_file: str | None = None)
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
-    docs = read_table(spark, tables_dir, "documents")
-    tokens = docs.select("doc_id", Tokenizer(spark).round_trip(F.col("text")).alias("tokens"))
-    return tokens.select("doc_id", "tokens.*").select(
+    return Tokenizer(spark).round_trip(read_table(spark, tables_dir, "documents")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
