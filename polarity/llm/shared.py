@@ -34,7 +34,11 @@ def column(name: str) -> Column:
 BROADCAST_ROWS = 1_000_000
 
 
+def broadcast_small(keys: DataFrame) -> DataFrame:
+    """A written table of numeric keys, marked for broadcast if a count shows that it is small."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def join_small(df: DataFrame, keys: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join with a table of numeric keys: broadcast if a count shows that it is small, else shuffled."""
-    keys = cut_lineage(keys)
-    return df.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on, how)
+    """Join with a table of numeric keys, written first: broadcast if it is small, else shuffled."""
+    return df.join(broadcast_small(cut_lineage(keys)), on, how)
