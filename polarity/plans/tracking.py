@@ -94,12 +94,20 @@ def quality_gate(spark: SparkSession, tables_dir: str, threshold: float = 0.0) -
         "run_id", "accuracy", "passed")
 
 
-def registry_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state of every model package, upserted into a registry table."""
+def apply_registry_feed(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
+    """Add a part of the change feed to the registry at ``path`` and return the
+    current state of every package in it.  The registry keeps one row per event,
+    so parts may come in any order and more than once."""
     from polarity.sources.registry import upsert_state
-    state = R.registry_state(read_table(spark, tables_dir, "model_packages"))
-    path = os.path.join(work_dir(spark, "registry_current_status"), "registry")
-    return upsert_state(spark, state, path, keys=["model_group", "version"])
+    events = upsert_state(spark, feed.dropDuplicates(["event_id"]), path, keys=["event_id"])
+    return R.registry_state(events)
+
+
+def registry_current_status(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> DataFrame:
+    """Current state of every model package after the feed was merged into the
+    registry at ``registry_path`` (a fresh one by default)."""
+    path = registry_path or os.path.join(work_dir(spark, "registry_current_status"), "registry")
+    return apply_registry_feed(spark, read_table(spark, tables_dir, "model_packages"), path)
 
 
 def approved_model(spark: SparkSession, tables_dir: str, order: str = "newest") -> DataFrame:

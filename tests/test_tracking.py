@@ -65,6 +65,17 @@ def test_registry_order_and_idempotent_registration(spark):
     assert sorted((r.run_id, r.version) for r in new) == [("r8", 4), ("r9", 5)]
 
 
+def test_registry_feed_in_parts_equals_one_pass(spark, tables, scratch):
+    import os
+    feed = spark.read.parquet(os.path.join(tables, "model_packages.parquet"))
+    odd, even = feed.where("event_id % 2 = 1"), feed.where("event_id % 2 = 0")
+    rows = lambda state: sorted(map(tuple, state.collect()))
+    path = os.path.join(scratch, "registry_parts")
+    for part in (even, odd, even):
+        merged = P.apply_registry_feed(spark, part, path)
+    assert rows(merged) == rows(R.registry_state(feed))
+
+
 def test_keys_and_reconciliation(spark):
     payload = ('{"Records":[{"eventTime":"2026-01-05T12:38:02.171Z","eventName":"ObjectCreated:Put",'
                '"s3":{"bucket":{"name":"b"},"object":{"key":"batch/input/my+file%281%29.csv"}}},'
@@ -97,10 +108,8 @@ def test_format_results_lines(spark, tables):
 
 def test_analytics_and_leaderboards(spark, tables):
     assert P.experiment_analytics(spark, tables).count() > 0
-    assert P.best_trial_per_tuning_job(spark, tables).count() >= 0
     best = P.best_run_per_experiment(spark, tables).collect()
-    assert all(r.runs >= 1 for r in best)
-    assert P.register_models(spark, tables).count() >= 0
+    assert best and all(r.runs >= 1 for r in best)
 
 
 def test_register_twice_adds_nothing(spark, tables, scratch):
