@@ -78,6 +78,8 @@ class Vocabulary:
             for token, rank in ranks.items() for i in range(1, len(token))
             if (a := token[:i]) in ranks and (b := token[i:]) in ranks
         }
+        # Rank of every pair of bytes, by ``first << 8 | second``; -1 if it is no token.
+        self.byte_pairs = [ranks.get(bytes((a, b)), -1) for a in range(256) for b in range(256)]
         self.split = regex.compile(PATTERN).findall
         self.packed = [array("i", (ranks[self.tokens[i]],)).tobytes() for i in self.by_index]
         self.known: dict[str, bytes] = {}
@@ -93,7 +95,8 @@ class Vocabulary:
         mask = (1 << shift) - 1
         ids, before, after = [self.of_byte[b] for b in word], list(range(-1, n - 1)), list(range(1, n + 1))
         # The id that each part would form with the next one; a merged pair's id is its rank.
-        joined = [pair(a << 32 | b, -1) for a, b in zip(ids, ids[1:])]
+        first = self.byte_pairs
+        joined = [first[a << 8 | b] for a, b in zip(word, word[1:])]
         joined.append(-1)
         heap = [rank << shift | i for i, rank in enumerate(joined) if rank >= 0]
         heapq.heapify(heap)
