@@ -60,6 +60,15 @@ def test_near_duplicates(spark, docs):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_repeated_passages(spark):
+    rows = []
+    for i in range(0, 16, 2):
+        text, notice = _prose(500 + i, 500), _prose(900 + i, 100)
+        rows += [(i, text), (i + 1, " ".join([text, *[notice] * 20]))]  # Jaccard similarity 0.83
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(16)}
+
+
 def test_components_of_long_chains(spark):
     from polarity.llm.graph import connected_components
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (7, 7)]
