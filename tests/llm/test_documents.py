@@ -69,6 +69,16 @@ def test_near_duplicates_with_repeated_passages(spark):
     assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(16)}
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    template, rows = _prose(7, 300), []
+    for i in range(0, 600, 2):
+        own = _prose(2000 + i, 46).split()
+        again = [*own[:16], *_prose(2001 + i, 30).split()]
+        rows += [(i, f"{template} {' '.join(own)}"), (i + 1, f"{template} {' '.join(again)}")]  # 0.82 alike, others 0.75
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(600)}
+
+
 def test_components_of_long_chains(spark):
     from polarity.llm.graph import connected_components
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (7, 7)]
