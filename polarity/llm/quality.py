@@ -190,7 +190,7 @@ def _pools(vectors: DataFrame) -> DataFrame:
     small = F.col("n") < MIN_GROUP
     pool = F.sum(F.when(small, F.col("n"))).over(Window.partitionBy("lang"))
     return vectors.groupBy("origin", "lang").agg(F.count("*").alias("n")).select(
-        "origin", F.when(~small, F.col("origin")).when(pool >= MIN_GROUP, F.concat(F.lit("lang "), "lang"))
+        "origin", F.when(~small, F.col("origin")).when(pool >= MIN_GROUP, F.coalesce(F.concat(F.lit("lang "), "lang"), F.lit("no lang")))
         .otherwise("rest").alias("group"))
 
 

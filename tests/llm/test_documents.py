@@ -53,6 +53,14 @@ def test_quality_rejects_outliers_only(spark):
     assert {i for i, kept in got.items() if not kept} == {i for i, *_ in odd}
 
 
+def test_quality_pools_small_sources_without_a_language(spark):
+    rows = [(i, _prose(i, 100 + i % 50), None, f"s{i % 25}", "") for i in range(250)]
+    odd = [(1000 + i, " ".join(w + "###" for w in _prose(i, 100).split()), None, f"s{i}", "") for i in range(20)]
+    got = quality.judge_quality(spark.createDataFrame(rows + odd, DOCS)).collect()
+    assert {r["doc_id"] for r in got if not r["kept"]} == {i for i, *_ in odd}
+    assert all(r["distance"] is not None for r in got)
+
+
 def test_near_duplicates(spark, docs):
     got = Counter((r["doc_id"], r["class_id"]) for r in neardup.near_duplicates(docs).collect())
     expected = {i: i for i in range(12)} | {1: 0, 2: 0, 8: 7}
