@@ -13,7 +13,9 @@ were held out, turns the estimate into the probability of personal data
 (Elkan and Noto's correction for positive and unlabelled examples).  Spans
 above ``THRESHOLD`` are added; of overlapping ones the likeliest stays.
 
-The trees are fitted on about ``TRAINING_SPANS`` spans, chosen by hash.
+The trees are fitted on at most about ``TRAINING_SPANS`` spans, chosen by hash
+from each kind's base spans and lookalikes alike, so that rare kinds are learned
+in large tables too.  Weights restore the proportions within a kind.
 
 Defined results for odd rows: a null or empty text has no spans.  With fewer
 than ``LEAST_EXAMPLES`` base spans, or only base spans, nothing is added.  Rows
@@ -129,20 +131,30 @@ def _without_overlaps(spans: pd.Series) -> pd.Series:
 
 
 def _fit(spans: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """Trees, and for each kind the mean estimate of base spans held out."""
-    counts = {row["base"]: row["count"] for row in spans.groupBy("base").count().collect()}
-    if counts.get(True, 0) < LEAST_EXAMPLES or not counts.get(False, 0):
+    """Trees, and for each kind the mean estimate of all base spans that they were not fitted on.
+
+    If they were fitted on all base spans of a kind, its mean is taken over these.
+    """
+    counts = {(row["kind"], row["base"]): row["count"] for row in spans.groupBy("kind", "base").count().collect()}
+    n_base = sum(n for (_, base), n in counts.items() if base)
+    if n_base < LEAST_EXAMPLES or n_base == sum(counts.values()):
         return None
-    share = min(1.0, TRAINING_SPANS / sum(counts.values()))
+    shares = {group: min(1.0, TRAINING_SPANS / len(counts) / n) for group, n in counts.items()}
+    total = lambda kind, share: sum(n * share.get(group, 1) for group, n in counts.items() if group[0] == kind)
+    weights = {group: total(group[0], shares) / total(group[0], {}) / share for group, share in shares.items()}
+    by_group = lambda values: F.coalesce(*[
+        F.when((F.col("kind") == kind) & (F.col("base") == base), F.lit(value)) for (kind, base), value in values.items()])
     chance = F.pmod(F.xxhash64("id", "kind", "start"), F.lit(1_000_000)) / 1_000_000
-    sample = cut_lineage(spans.where(chance < share).select(
-        "kind", F.col("base").cast("double").alias("label"), array_to_vector("features").alias("features"),
-        (chance < 0.25 * share).alias("held_out")))
-    if sample.where("not held_out").select("label").distinct().count() < 2:
+    fitted = chance < 0.75 * by_group(shares)
+    sample = cut_lineage(spans.where(fitted).select(
+        F.col("base").cast("double").alias("label"), array_to_vector("features").alias("features"), by_group(weights).alias("weight")))
+    if sample.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample.where("not held_out"))
-    rates = model.transform(sample.where("held_out and label = 1")).groupBy("kind").agg(
-        F.avg(vector_to_array("probability")[1]).alias("rate")).collect()
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, weightCol="weight").fit(sample)
+    known = spans.where("base").select("kind", fitted.alias("fitted"), array_to_vector("features").alias("features"))
+    estimate = vector_to_array("probability")[1]
+    rates = model.transform(known).groupBy("kind").agg(
+        F.coalesce(F.avg(F.when(~F.col("fitted"), estimate)), F.avg(estimate)).alias("rate")).collect()
     return model, {row["kind"]: row["rate"] for row in rates}
 
 

@@ -187,6 +187,18 @@ def test_personal_data_adds_lookalikes(spark):
     assert sum(len(r["added"]) for r in rows) > 0.9 * (len(cards) - right)
 
 
+def test_personal_data_adds_lookalikes_of_rare_kinds(spark):
+    r = random.Random(4)
+    cards = ["".join(r.choice("0123456789") for _ in range(16)) for _ in range(400)]  # invented
+    right = [c for c in cards if pii.passes_luhn(c)][:3]
+    cards = [c for c in cards if not pii.passes_luhn(c)][:100] + right
+    mails = [(1000 + i, " ".join(f"a{i}@b{k}.example" for k in range(60))) for i in range(2000)]  # invented
+    rows = [(i, f"{_prose(i, 8)} {c} {_prose(i + 1, 8)}") for i, c in enumerate(cards)]
+    found = pii.find_personal_data(spark.createDataFrame(rows + mails, "doc_id long, text string")).where("doc_id < 1000").collect()
+    assert sum(len(row["base"]) for row in found) == 3
+    assert sum(len(row["added"]) for row in found) > 80
+
+
 def test_secret_ledger_scans_only_what_is_new(spark):
     key = "token = '0123456789abcdef0123456789abcdef'"  # invented
     ledger = secrets.create_ledger(spark, new_folder(spark, "test-ledger"))
