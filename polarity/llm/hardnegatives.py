@@ -95,9 +95,9 @@ class CellIndex:
         """Upper bound of the scores in a cell, and the cell, from the highest bound on."""
         sides = []
         for half, book, radius in zip(np.array_split(anchor.astype(float), 2), self.books, self.radii):
-            # Rounding errors are far below the part added here.
-            bound = book @ half + np.sqrt(half @ half) * radius
-            bound = bound + 1e-9 * (np.abs(bound) + np.abs(half).sum()) if len(half) else np.zeros(len(book))
+            length = np.sqrt(half @ half)
+            # Rounding errors are far below the last part.
+            bound = book @ half + length * radius + 1e-12 * length * (np.sqrt((book**2).sum(axis=1)) + radius)
             order = [entry for entry in np.argsort(-bound) if radius[entry] >= 0]
             sides.append((bound[order].tolist(), order))
         (left, left_entry), (right, right_entry) = sides
@@ -228,12 +228,12 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, id: str = "vec_id
     rows = cut_lineage(usable.select(
         column(id).cast("long").alias("id"), F.xxhash64(column(label)).alias("label"), is_anchor.alias("is_anchor"),
         F.transform(column(vector), lambda x: F.greatest(-limit, F.least(limit, x))).alias("vector")))
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    sample = rows.select("vector").orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toPandas()
-    books = fit_half_codebooks(_fixed_width(pa.array(sample["vector"], pa.list_(pa.int64())), width))
-
+    width = max(rows.agg(F.max(F.size("vector"))).first()[0] or 0, 2)
     anchors = rows.where("is_anchor").select("id", "label", "vector")
-    n_blocks = -(-anchors.count() * 8 * max(width, 1) // ANCHOR_BYTES)
+    n_blocks = -(-anchors.count() * 8 * width // ANCHOR_BYTES)
+    if n_blocks:
+        sample = rows.select("vector").orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toPandas()
+        books = fit_half_codebooks(_fixed_width(pa.array(sample["vector"], pa.list_(pa.int64())), width))
     found = rows.sparkSession.createDataFrame(
         [], "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
     for block in range(n_blocks):

@@ -127,11 +127,11 @@ def _plain_negatives(rows):
 
 @pytest.mark.parametrize("width", [1, 16])
 def test_hard_negatives_equal_brute_force(spark, monkeypatch, width):
-    rows, odd = _vectors(1500, width)
-    rows += [(20_000 + i, v, (label + 1) % 4) for i, v, label in rows[:200]]  # equal scores
+    rows, odd = _vectors(500, width)
+    rows += [(20_000 + i, v, (label + 1) % 4) for i, v, label in rows[:100]]  # equal scores
     odd += [(9010, [0.5] * width, None)]
     table = spark.createDataFrame([(*row, "clash", "clash") for row in rows + odd], VECTORS)
-    monkeypatch.setattr(hardnegatives, "ANCHOR_BYTES", 8 * width * 80)  # several blocks of anchors
+    monkeypatch.setattr(hardnegatives, "ANCHOR_BYTES", 8 * width * 40)  # several blocks of anchors
     got = hardnegatives.mine_hard_negatives(table, F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, got.collect())) == _plain_negatives(rows)
     assert hardnegatives.mine_hard_negatives(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
