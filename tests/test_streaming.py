@@ -61,7 +61,7 @@ def test_registry_stream_counts_late_and_repeated_events(spark, scratch):
         os.makedirs(src, exist_ok=True)
         shutil.move(glob.glob(os.path.join(tmp, "part-*.parquet"))[0], os.path.join(src, name + ".parquet"))
         ST.registry_status_stream(spark, src, state, ckpt).awaitTermination()
-    row = ST.current_state(spark, state).collect()
+    row = ST.current_registry(spark, state).collect()
     assert len(row) == 1
     r = row[0]
     assert (r.status, r.events, r.registered_at) == ("Approved", 2, day)
