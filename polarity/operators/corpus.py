@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polarity.functions.text import normalized_label, normalized_split, order_key
@@ -19,6 +19,10 @@ from polarity.functions.text import normalized_label, normalized_split, order_ke
 # near-equal size (md5 is uniform); 4 digits give 65,536 buckets.
 RANK_PREFIX_DIGITS = 4
 
+# Digits by which ``boundary`` narrows down the keys at once, and rows it sorts in the end.
+BOUNDARY_DIGITS = 3
+BOUNDARY_ROWS = 10_000
+
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review_id.  Rows sharing an id are identical copies, so any
@@ -133,23 +137,62 @@ def test_count(n: int, test_size: float) -> int:
     return math.ceil(Fraction(str(test_size)) * n)
 
 
+def boundary(ids: DataFrame, rank: int, id_col: str = "review_id", seed: int = 42) -> tuple[str, int] | None:
+    """The ``rank``-th row (from 1) in seeded md5 order, as ``(key, id)``; null for rank 0.
+
+    Rows are counted by the first digits of their keys, then only those that share
+    the right digits are counted by more, until few are left.  Only ids are read,
+    and nothing is sorted or moved but these counts."""
+    if rank < 1:
+        return None
+    keyed = ids.select(order_key(id_col, seed).alias("key"), F.col(id_col).alias("id"))
+    digits = ""
+    while True:
+        keyed = keyed.where(F.col("key").startswith(digits))
+        counts = keyed.groupBy(F.substring("key", 1, len(digits) + BOUNDARY_DIGITS).alias("digits")).count().orderBy("digits").collect()
+        for digits, n in counts:
+            if n >= rank:
+                break
+            rank -= n
+        else:
+            raise ValueError("fewer rows than the rank asked for")
+        if n <= BOUNDARY_ROWS:
+            found = keyed.where(F.col("key").startswith(digits)).orderBy("key", "id").limit(rank).collect()[-1]
+            return found["key"], found["id"]
+
+
+def up_to(last: tuple[str, int] | None, id_col: str = "review_id", seed: int = 42) -> Column:
+    """Whether a row is not after the boundary ``last`` in seeded md5 order."""
+    if last is None:
+        return F.lit(False)
+    key = order_key(id_col, seed)
+    return (key < last[0]) | ((key == last[0]) & (F.col(id_col) <= last[1]))
+
+
 def train_test_split(clean: DataFrame, test_size: float = 0.2, seed: int = 42,
-                     id_col: str = "review_id") -> DataFrame:
+                     id_col: str = "review_id", validation_size: float = 0.0) -> DataFrame:
     """Re-split pooled examples: the first ``ceil(test_size * n)`` rows in seeded
-    md5 order are ``test``, the rest ``train``.  Exact and independent of
-    partitioning; the only action is one count."""
+    md5 order are ``test``, the next ``ceil(validation_size * m)`` of the other ``m``
+    are ``validation`` and the rest ``train``.  Exact and independent of
+    partitioning.  Rows are marked where they are, by comparing keys."""
     n = clean.count()
-    cut = test_count(n, test_size)
-    ranked = hash_order_rank(clean, id_col=id_col, seed=seed, rank_col="_rank")
-    return (ranked.withColumn("split", F.when(F.col("_rank") <= cut, F.lit("test")).otherwise(F.lit("train")))
-            .drop("_rank"))
+    n_test = test_count(n, test_size)
+    n_validation = test_count(n - n_test, validation_size)
+    test = up_to(boundary(clean, n_test, id_col, seed), id_col, seed)
+    split = F.when(test, F.lit("test"))
+    if n_validation:
+        split = split.when(up_to(boundary(clean, n_test + n_validation, id_col, seed), id_col, seed), F.lit("validation"))
+    return clean.withColumn("split", split.otherwise(F.lit("train")))
 
 
 def sample_per_split(clean: DataFrame, n: int = 200, seed: int = 42) -> DataFrame:
     """Adds ``in_sample``: the review is among the first ``n`` of its split in
     seeded md5 order (a split smaller than ``n`` is taken whole)."""
-    ranked = hash_order_rank(clean, by=["split"], seed=seed, rank_col="_rank")
-    return ranked.withColumn("in_sample", F.col("_rank") <= n).drop("_rank")
+    in_sample = F.lit(False)
+    for split, size in clean.groupBy("split").count().collect():
+        last = boundary(clean.where(F.col("split") == split), min(n, size), seed=seed)
+        in_sample = in_sample | ((F.col("split") == split) & up_to(last, seed=seed))
+    return clean.withColumn("in_sample", in_sample)
 
 
 def split_leakage(examples: DataFrame) -> DataFrame:

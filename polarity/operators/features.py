@@ -9,11 +9,15 @@ JVM; they become MLlib sparse vectors only where an estimator needs them.
 
 from __future__ import annotations
 
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import os
+
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from polarity.functions.text import md5_hash63, word_tokens
+from polarity.session import work_dir
 
 HASH_DIM = 4096
 
@@ -44,18 +48,20 @@ def embed_pieces(encoded: DataFrame, skip_ids, ids_col: str = "input_ids", keep=
     return encoded.select(*keep, idx.alias("indices")).withColumn("values", unit_values(F.col("indices")))
 
 
-def to_vector(dim: int):
-    """Arrow-batched conversion of (indices, values) arrays to an MLlib sparse vector."""
-    return F.udf(lambda i, v: None if i is None else SparseVector(dim, i, v), VectorUDT(), useArrow=True)
-
-
 def with_features(vectors: DataFrame, dim: int, out: str = "features") -> DataFrame:
-    return vectors.withColumn(out, to_vector(dim)(F.col("indices"), F.col("values")))
+    """Adds MLlib sparse vectors, without Python per row: their fields are written
+    under the shared folder and read back under the vector type."""
+    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(dim).alias("size"), "indices", "values")
+    stored = vectors.withColumn(out, F.when(F.col("indices").isNotNull(), fields))
+    path = os.path.join(work_dir(vectors.sparkSession, "features"), "vectors")
+    stored.write.parquet(path)
+    schema = T.StructType([T.StructField(f.name, VectorUDT() if f.name == out else f.dataType) for f in stored.schema])
+    return vectors.sparkSession.read.schema(schema).parquet(path)
 
 
 def sparse_dot(indices: Column, values: Column, weights: list, bias: float = 0.0) -> Column:
-    """bias + sum of weights[index] * value, as a JVM expression over a literal
-    weight array (no Python at scoring time)."""
-    w = F.lit([float(x) for x in weights])
+    """bias + sum of weights[index] * value, as a JVM expression (no Python at
+    scoring time).  The weights enter the plan as one constant."""
+    w = F.split(F.lit(",".join(repr(float(x)) for x in weights)), ",").cast("array<double>")
     terms = F.zip_with(indices, values, lambda i, v: F.get(w, i) * v)
     return F.lit(float(bias)) + F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)

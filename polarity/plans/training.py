@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from polarity.functions.scores import softmax
 from polarity.operators import corpus as C
+from polarity.operators import encoder as EN
 from polarity.operators import features as FT
 from polarity.operators import metrics as M
 from polarity.operators import runs as R
+from polarity.operators import tokens as TK
 from polarity.operators import train as TR
+from polarity.operators.encoder import PositionMixer
 from polarity.plans.corpus import MAX_LENGTH, TEST_SIZE, clean_corpus, encode_split, vocabulary
 from polarity.session import work_dir
 from polarity.sources.encoded import load_encoded, store_encoded
@@ -49,9 +52,10 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def hashed_splits(spark: SparkSession, tables_dir: str, root: str, test_size: float = TEST_SIZE) -> DataFrame:
+def hashed_splits(spark: SparkSession, tables_dir: str, root: str, test_size: float = TEST_SIZE,
+                  validation_size: float = 0.0) -> DataFrame:
     """Clean reviews re-split 80/20 and embedded: ``review_id, split, label, indices, values``."""
-    split = C.train_test_split(clean_corpus(spark, tables_dir).drop("split"), test_size=test_size)
+    split = C.train_test_split(clean_corpus(spark, tables_dir).drop("split"), test_size=test_size, validation_size=validation_size)
     vecs = FT.embed_hashed(split, keep=["review_id", "split", "label"])
     return _materialize(vecs, os.path.join(root, "vectors"))
 
@@ -84,6 +88,25 @@ def embed_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FT.embed_hashed(clean_corpus(spark, tables_dir), keep=["review_id"])
 
 
+def embed_with_encoder(spark: SparkSession, tables_dir: str, load_encoder=PositionMixer, batch_size: int = 64) -> DataFrame:
+    """A vector of every clean review from a user's encoder (``operators.encoder``).
+
+    The linear SVM is trained on the vectors of the 80% split and saved with them,
+    in place of the one on hashed vectors."""
+    root = work_dir(spark, "embed_with_encoder")
+    vocab = vocabulary(spark, tables_dir)
+    split = C.train_test_split(clean_corpus(spark, tables_dir).drop("split"), test_size=TEST_SIZE)
+    ids = TK.wrap_truncate(F.col("pieces"), vocab, MAX_LENGTH)
+    encoded = TK.piece_ids(split, vocab).select("review_id", "split", "label", ids.alias("input_ids")).withColumn(
+        "attention_mask", TK.mask_for(F.size("input_ids"), F.size("input_ids")))
+    vecs = _materialize(EN.embed_with_encoder(encoded, load_encoder, vocab.pad, batch_size=batch_size), os.path.join(root, "vectors"))
+    size = vecs.agg(F.max(F.size("vector"))).first()[0]
+    if size:
+        model = TR.LinearSVM(dim=size, feature={"type": "encoder", "dim": size}).fit(EN.as_sparse(_split(vecs, "train")))
+        model.save(spark, os.path.join(root, "model"))
+    return vecs.select("review_id", "vector")
+
+
 def train_linear_svm(spark: SparkSession, tables_dir: str, C_: float = 1.0) -> DataFrame:
     """Linear SVM (C=1) on the 80% split; margins and predictions on the test split."""
     root = work_dir(spark, "train_linear_svm")
@@ -248,6 +271,47 @@ def tune_hyperparameters(spark: SparkSession, tables_dir: str, max_jobs: int = 2
         "trial_id int, learning_rate double, batch_size int, objective double, is_best boolean")
 
 
+def tune_on_validation(spark: SparkSession, tables_dir: str, max_jobs: int = 2, parallel: int = 2, epochs: int = 3,
+                       warmup: int = 500, seed: int = 42) -> DataFrame:
+    """Choose learning rate and batch size on a validation split, then train the best
+    on train and validation rows together and test that model once.
+
+    Trials use the same warm-up and decay as the final training.  One row per epoch
+    of the final training; only the last one has test metrics.  The trial table and
+    the final model are saved.  Test rows are first read when that model is done."""
+    root = work_dir(spark, "tune_on_validation")
+    vecs = hashed_splits(spark, tables_dir, root, validation_size=TEST_SIZE)
+    feature = {"type": "hashed", "dim": FT.HASH_DIM}
+
+    def fit(rows: DataFrame, trial: dict, on_epoch=None) -> tuple[TR.LinearModel, list[dict]]:
+        return TR.sgd_epochs(rows, FT.HASH_DIM, epochs=epochs, batch_size=trial["batch_size"], seed=seed, feature=feature,
+                             learning_rate=TR.warmup_decay(trial["learning_rate"], warmup), on_epoch=on_epoch)
+
+    def run(trial: dict) -> dict:
+        model, _ = fit(_split(vecs, "train"), trial)
+        return {**trial, "validation_loss": TR.softmax_metrics(_split(vecs, "validation"), model)["loss"]}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        trials = list(pool.map(run, draw_trials(max_jobs, seed)))
+    spark.createDataFrame([(t["trial_id"], t["learning_rate"], t["batch_size"], t["validation_loss"]) for t in trials],
+                          "trial_id int, learning_rate double, batch_size int, validation_loss double") \
+        .write.mode("overwrite").parquet(os.path.join(root, "trials"))
+    best = min(trials, key=lambda t: (t["validation_loss"], t["trial_id"]))
+
+    known = vecs.filter(F.col("split") != "test")
+    model, history = fit(known, best, lambda epoch, model, stats: {"train_loss": TR.softmax_metrics(known, model)["loss"]})
+    model.save(spark, os.path.join(root, "model"))
+    scored = TR.score_softmax(_split(vecs, "test"), model).withColumn("score", F.get("probability", 1)).withColumn("run_id", F.lit("final"))
+    auc = M.ranking_auc(scored).first()["ranking_auc"]
+    accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    tested = {epochs: (accuracy, auc)}
+    return spark.createDataFrame(
+        [(h["epoch"], h["batches"], h["learning_rate"], best["learning_rate"], best["batch_size"], h["train_loss"],
+          *tested.get(h["epoch"], (None, None))) for h in history],
+        "epoch int, batches long, learning_rate double, peak_rate double, batch_size int, train_loss double, "
+        "test_accuracy double, test_auc double")
+
+
 # ------------------------------------------------------------ families
 
 def fit_family(family: str, train: DataFrame, dim: int, feature: dict):
