@@ -106,19 +106,30 @@ def word_blocks(texts: Sequence[bytes | None], fold: np.ndarray = WORDS,
                         span_hashes(data, starts, ends), text, bounds)
 
 
+def _runs(block: WordBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and number of words of all runs of ``size`` words; a shorter text is one run."""
+    counts = np.diff(block.bounds)
+    take = np.minimum(counts[block.text], size)
+    first = np.flatnonzero(block.bounds[1:][block.text] - np.arange(len(take)) >= take)
+    return first, take[first]
+
+
 def shingle_hashes(block: WordBlock, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words and each run's text, in text order.
 
     A text with fewer words, but at least one, has one run: all of its words.
     """
-    n = len(block.hashes)
     words = np.concatenate((block.hashes, np.zeros(size - 1, np.uint64)))
-    counts = np.diff(block.bounds)
-    take = np.minimum(counts[block.text], size)
-    left = block.bounds[1:][block.text] - np.arange(n)
-    keep = (left >= take)
-    total = np.zeros(n, np.uint64)
+    first, take = _runs(block, size)
+    total = np.zeros(len(first), np.uint64)
     for k in range(size):
-        here = np.where(k < take, words[k : n + k], np.uint64(0))
+        here = np.where(k < take, words[first + k], np.uint64(0))
         total = total * np.uint64(0x2545F4914F6CDD1D) + here
-    return mix64(total[keep]), block.text[keep]
+    return mix64(total), block.text[first]
+
+
+def shingle_bytes(block: WordBlock, size: int) -> np.ndarray:
+    """Bytes in the words of each run that ``shingle_hashes`` returns."""
+    first, take = _runs(block, size)
+    before = np.concatenate(([0], np.cumsum(block.ends - block.starts)))
+    return before[first + take] - before[first]
