@@ -219,3 +219,13 @@ def test_repeated_blob_is_hashed_by_content(spark):
     row = secrets.scan_versions(spark.createDataFrame([("a", "é")], "path string, text string"),
                                 secrets.create_ledger(spark, new_folder(spark, "test-ledger"))).first()
     assert row["blob"] == hashlib.sha256("é".encode()).hexdigest()
+
+
+def test_links_inside_a_bucket_connect_all_similar_texts():
+    import numpy as np
+    r = np.random.default_rng(1)
+    base = r.integers(0, 2**26, 300).astype(np.int32) * 32 + 5  # hashes of 27 bits over weights of 5
+    sets = [np.unique(np.concatenate((np.delete(base, r.choice(300, 10, replace=False)), r.integers(0, 2**26, 10).astype(np.int32) * 32 + 9))) for _ in range(30)]
+    sets += [r.integers(0, 2**26, 200).astype(np.int32) * 32 + 3 for _ in range(3)]
+    links = neardup.links_among(np.arange(33), sets)
+    assert len(links) == 29 and {n for link in links for n in link.values()} == set(range(30))
