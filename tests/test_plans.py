@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from polarity.operators.corpus import hash_order_rank
 from polarity.plans import corpus, evaluation, scoring, tracking, training
 
 
@@ -45,7 +46,7 @@ def unpartitioned_window_orders(plan: str) -> list[str]:
 
 
 def test_detects_unpartitioned_offsets(spark, small_tables):
-    orders = unpartitioned_window_orders(executed_plan(corpus.split_leakage_by_text(spark, small_tables)))
+    orders = unpartitioned_window_orders(executed_plan(hash_order_rank(corpus.clean_corpus(spark, small_tables))))
     assert orders and all("_bucket" in o for o in orders)
 
 
