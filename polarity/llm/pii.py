@@ -18,19 +18,23 @@ from each kind's base spans and lookalikes alike, so that rare kinds are learned
 in large tables too.  Weights restore the proportions within a kind.
 
 Defined results for odd rows: a null or empty text has no spans.  With fewer
-than ``LEAST_EXAMPLES`` base spans, or only base spans, nothing is added.  Rows
-that repeat an id share the spans found in them.
+than ``LEAST_EXAMPLES`` base spans, or only base spans, nothing is added.  Ids may be
+null or repeated: every row has the spans of its own text.
+
+All searches take time in proportion to the text, however long its words are:
+addresses are found from their ``@`` outwards, not by trying every letter.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,17 +47,18 @@ LEAST_EXAMPLES = 50
 THRESHOLD = 0.5
 
 BASE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 WIDER = {
-    "email": re.compile(r"[^\s@<>]+ ?(?:@|\(at\)|\[at\]) ?[^\s@<>]+"),
     "ip": re.compile(r"[0-9]{1,3}(?:[.,][0-9]{1,3}){3}"),
     "card": re.compile(r"[0-9](?:[ .-]?[0-9]){12,18}"),
     "phone": re.compile(r"[+(]?[0-9](?:[ ().\-/]{0,2}[0-9]){6,14}"),
 }
+#: An address: what is left of its sign (read backwards), the sign, and what is right of it.
+ADDRESS = tuple(map(re.compile, (r"[A-Za-z0-9._%+-]+", "@", r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")))
+WIDER_ADDRESS = tuple(map(re.compile, (r" ?[^\s@<>]+", r"@|\(at\)|\[at\]", r" ?[^\s@<>]+")))
 CUES = re.compile(r"(?i)mail|tel|phone|call|fax|card|visa|konto|carte|tarjeta|address|addr|host|server")
 
 _SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
@@ -69,20 +74,47 @@ def passes_luhn(digits: str) -> bool:
 def _holds(kind: str, found: str) -> bool:
     digits = "".join(c for c in found if "0" <= c <= "9")
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found.split(".")))
     if kind == "card":
         return 16 <= len(digits) <= 19 and passes_luhn(digits)
     return kind == "email" or 8 <= len(digits) <= 15
 
 
+def _addresses(text: str, backwards: str, pattern: tuple) -> Iterator[tuple[int, int]]:
+    """Places of addresses, leftmost first and without overlaps."""
+    left, sign, right = pattern
+    end = 0
+    for at in sign.finditer(text):
+        if at.start() >= end:
+            before = left.match(backwards, len(text) - at.start(), len(text) - end)
+            after = right.match(text, at.end())
+            if before and after:
+                end = after.end()
+                yield len(text) - before.end(), end
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans of the base rules, by kind and start."""
-    numbers = re.search("[0-9]", text) is not None
-    return [
-        (kind, m.start(), m.end())
-        for kind in KINDS if ("@" in text if kind == "email" else numbers)
-        for m in BASE[kind].finditer(text) if _holds(kind, m.group())
-    ]
+    spans = [("email", *place) for place in _addresses(text, text[::-1], ADDRESS)] if "@" in text else []
+    if re.search("[0-9]", text):
+        spans += [(kind, m.start(), m.end()) for kind in BASE for m in BASE[kind].finditer(text) if _holds(kind, m.group())]
+    return spans
+
+
+def _overlaps(places: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether a span overlaps one of ``places``, which are sorted and don't overlap each other."""
+    following = bisect_left(places, (end,))
+    return following > 0 and places[following - 1][1] > start
+
+
+def _merged(places: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(places):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
 
 
 def _features(kind: str, text: str, start: int, end: int) -> list[float]:
@@ -102,12 +134,13 @@ def _features(kind: str, text: str, start: int, end: int) -> list[float]:
 def candidate_spans(text: str) -> list[tuple]:
     """Base spans and lookalikes that don't overlap them, with their features."""
     base = base_spans(text)
-    spans = [(kind, start, end, True) for kind, start, end in base]
-    if "@" in text or re.search(r"[0-9]|[(\[]at[)\]]", text):
-        spans += [
-            (kind, m.start(), m.end(), False) for kind in KINDS for m in WIDER[kind].finditer(text)
-            if not any(start < m.end() and m.start() < end for _, start, end in base)
-        ]
+    taken = _merged((start, end) for _, start, end in base)
+    wider: list[tuple[str, int, int]] = []
+    if WIDER_ADDRESS[1].search(text):
+        wider += [("email", *place) for place in _addresses(text, text[::-1], WIDER_ADDRESS)]
+    if re.search("[0-9]", text):
+        wider += [(kind, m.start(), m.end()) for kind in WIDER for m in WIDER[kind].finditer(text)]
+    spans = [(*span, True) for span in base] + [(*span, False) for span in wider if not _overlaps(taken, *span[1:])]
     return [(kind, start, end, known, _features(kind, text, start, end)) for kind, start, end, known in spans]
 
 
@@ -123,8 +156,10 @@ def _without_overlaps(spans: pd.Series) -> pd.Series:
     out = []
     for found in spans:
         kept: list[dict] = []
+        places: list[tuple[int, int]] = []
         for s in sorted(found, key=lambda s: (-s["probability"], s["start"] - s["end"], s["start"], s["kind"])):
-            if all(s["end"] <= k["start"] or k["end"] <= s["start"] for k in kept):
+            if not _overlaps(places, s["start"], s["end"]):
+                insort(places, (s["start"], s["end"]))
                 kept.append({name: s[name] for name in _SPAN.names})
         out.append(sorted(kept, key=lambda s: s["start"]))
     return pd.Series(out, dtype=object)
@@ -144,7 +179,7 @@ def _fit(spans: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] |
     weights = {group: total(group[0], shares) / total(group[0], {}) / share for group, share in shares.items()}
     by_group = lambda values: F.coalesce(*[
         F.when((F.col("kind") == kind) & (F.col("base") == base), F.lit(value)) for (kind, base), value in values.items()])
-    chance = F.pmod(F.xxhash64("id", "kind", "start"), F.lit(1_000_000)) / 1_000_000
+    chance = F.pmod(F.xxhash64("key", "kind", "start"), F.lit(1_000_000)) / 1_000_000
     fitted = chance < 0.75 * by_group(shares)
     sample = cut_lineage(spans.where(fitted).select(
         F.col("base").cast("double").alias("label"), array_to_vector("features").alias("features"), by_group(weights).alias("weight")))
@@ -158,23 +193,33 @@ def _fit(spans: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] |
     return model, {row["kind"]: row["rate"] for row in rates}
 
 
-def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(id, base, added)`` for each row of ``docs``: arrays of ``(kind, start, end)`` in code points."""
-    found = cut_lineage(docs.select(column(id).alias("id"), _candidates(column(text)).alias("candidates")))
-    spans = found.select("id", F.inline("candidates"))
+def _row_key(id: Column, text: Column) -> Column:
+    """Equal for rows with the same id and text only, so that these may share their spans."""
+    return F.struct(F.xxhash64(id, text).alias("row"), F.hash(text).alias("text"))
+
+
+def _find(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``(id, key, base, added)`` for each row of ``docs``."""
+    found = cut_lineage(docs.select(
+        column(id).alias("id"), _row_key(column(id), column(text)).alias("key"), _candidates(column(text)).alias("candidates")))
+    spans = found.select("key", F.inline("candidates"))
     plain = lambda c: F.struct(*[c[name].alias(name) for name in _SPAN.names])
-    rows = found.select("id", F.transform(F.filter("candidates", lambda c: c["base"]), plain).alias("base"))
+    rows = found.select("id", "key", F.transform(F.filter("candidates", lambda c: c["base"]), plain).alias("base"))
     fitted = _fit(spans)
     if fitted is None:
-        return rows.select(F.col("id").alias(id), "base", F.slice("base", 1, 0).alias("added"))
+        return rows.withColumn("added", F.slice("base", 1, 0))
     model, rates = fitted
     rate = F.create_map(*[F.lit(x) for pair in rates.items() for x in pair])[F.col("kind")] if rates else F.lit(None)
     judged = model.transform(spans.where("not base").withColumn("features", array_to_vector("features")))
     judged = judged.withColumn("probability", vector_to_array("probability")[1] / rate).where(F.col("probability") >= THRESHOLD)
-    added = judged.groupBy("id").agg(F.collect_set(F.struct(*_SPAN.names, "probability")).alias("spans"))
-    added = added.select("id", _without_overlaps("spans").alias("added"))
-    return rows.join(added, "id", "left").select(
-        F.col("id").alias(id), "base", F.coalesce("added", F.slice("base", 1, 0)).alias("added"))
+    added = judged.groupBy("key").agg(F.collect_set(F.struct(*_SPAN.names, "probability")).alias("spans"))
+    added = added.select("key", _without_overlaps("spans").alias("added"))
+    return rows.join(added, "key", "left").withColumn("added", F.coalesce("added", F.slice("base", 1, 0)))
+
+
+def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(id, base, added)`` for each row of ``docs``: arrays of ``(kind, start, end)`` in code points."""
+    return _find(docs, id, text).select(F.col("id").alias(id), "base", "added")
 
 
 @F.pandas_udf(T.StringType())
@@ -192,12 +237,12 @@ def _mask(text: pd.Series, spans: pd.Series) -> pd.Series:
 
 def redact(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with personal data replaced by the name of its kind, such as ``<EMAIL>``."""
-    found = find_personal_data(docs, id, text).select(column(id).alias("id"), F.concat("base", "added").alias("spans"))
-    found = found.where(F.size("spans") > 0).groupBy("id").agg(F.first("spans").alias("spans"))
-    rows = docs.select(column(id).alias("id"), F.struct(*[column(c) for c in docs.columns]).alias("row"))
+    found = _find(docs, id, text).select("key", F.concat("base", "added").alias("spans"))
+    found = found.where(F.size("spans") > 0).groupBy("key").agg(F.first("spans").alias("spans"))
+    rows = docs.select(_row_key(column(id), column(text)).alias("key"), F.struct(*[column(c) for c in docs.columns]).alias("row"))
     whole = F.col("row").getField(text)
     masked = F.when(F.col("spans").isNull(), whole).otherwise(_mask(whole, F.col("spans")))
-    return join_small(rows, found, "id", "left").select(
+    return join_small(rows, found, "key", "left").select(
         *[(masked if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 

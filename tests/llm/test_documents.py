@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -177,6 +178,32 @@ def test_personal_data(spark):
     assert masked[3] == "call é <EMAIL> now" and masked[4] == "call é 999.1.1.1 now" and masked[5] is None
 
 
+def test_base_spans_equal_the_plain_patterns():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    r = random.Random(5)
+    for _ in range(20_000):
+        text = "".join(r.choice("ab1_.@ -2é") for _ in range(r.randint(0, 25)))  # invented
+        wanted = [("email", m.start(), m.end()) for m in email.finditer(text)]
+        wanted += [("ip", m.start(), m.end()) for m in ip.finditer(text) if all(int(part) <= 255 for part in m.group().split("."))]
+        assert [s for s in pii.base_spans(text) if s[0] in ("email", "ip")] == wanted
+
+
+@pytest.mark.parametrize("part", ["a", "1", "字", "a1", "10.0.0.1 ", "a@b.cc ", "a@", "(at)", "0"])
+def test_personal_data_takes_linear_time(part):
+    text = (part * 300_000)[:300_000] + "@x 1"  # invented
+    start = time.process_time()
+    pii.candidate_spans(text)
+    assert time.process_time() - start < 10
+
+
+def test_personal_data_is_masked_where_ids_repeat_or_lack(spark):
+    texts = ["mail a@b.example", "a longer text, then mail a@b.example", "nothing"]  # invented
+    rows = [(id, text) for id in (1, None) for text in texts]
+    masked = pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(row["text"] for row in masked) == {t.replace("a@b.example", "<EMAIL>"): 2 for t in texts}
+
+
 def test_personal_data_adds_lookalikes(spark):
     r = random.Random(3)
     cards = ["".join(r.choice("0123456789") for _ in range(16)) for _ in range(1500)]  # invented, few with right check digits
