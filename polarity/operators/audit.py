@@ -74,3 +74,23 @@ def model_lineage(state: DataFrame, linked: DataFrame, parameters: DataFrame) ->
             .select("model_group", "version", "run_id", "status",
                     *[F.coalesce(c, nothing).alias(c) for c in ("experiments", "preprocessing", "evaluations")],
                     F.coalesce("params", F.create_map().cast("map<string,map<string,string>>")).alias("params")))
+
+
+def error_words(outputs: DataFrame, texts: DataFrame) -> DataFrame:
+    """How often each run is wrong on reviews that have a word, next to what its average predicts.
+
+    ``outputs(run_id, review_id, label, prediction)`` has a row per run and review,
+    ``texts(review_id, text)`` a row per review.  Words are runs of letters and
+    digits in lower case, counted once per review.  Outputs without a text are
+    left out; those whose text has no word count in the run's average only.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)))
+    judged = outputs.select("run_id", "review_id", (F.col("prediction") != F.col("label")).alias("_wrong"))
+    known = texts.where("text is not null")
+    rates = (judged.join(known.select("review_id"), on="review_id", how="left_semi")
+             .groupBy("run_id").agg(F.avg(F.col("_wrong").cast("double")).alias("_rate")))
+    found = (judged.join(known.select("review_id", words.alias("_words")), on="review_id", how="inner")
+             .select("run_id", "_wrong", F.explode("_words").alias("word"))
+             .groupBy("run_id", "word").agg(F.count(F.lit(1)).alias("reviews"), F.count_if("_wrong").alias("wrong")))
+    return found.join(rates, on="run_id", how="inner").select(
+        "run_id", "word", "reviews", "wrong", (F.col("reviews") * F.col("_rate")).alias("expected"))

@@ -358,23 +358,28 @@ def class_report(scored: DataFrame, by=("run_id",)) -> DataFrame:
                     "accuracy", "roc_auc"))
 
 
-def _metric(value) -> Column:
-    return F.struct(value.cast("double").alias("value"), F.lit("NaN").alias("standard_deviation"))
-
-
-def evaluation_report(scored: DataFrame, by=("run_id",)) -> DataFrame:
+def evaluation_report(scored: DataFrame, by=("run_id",), deviations: DataFrame | None = None) -> DataFrame:
     """One JSON report per group: confusion matrix keyed predicted -> actual,
     accuracy, roc_auc (on predictions), f1, recall, precision, and the full ROC
     and precision-recall curves on the score.
 
     Curves are gathered per group from the (already thinned) curve tables, so a
-    group's task holds its curve points, never its rows.
+    group's task holds its curve points, never its rows.  Standard deviations are
+    NaN unless ``deviations`` gives them (``by`` and a struct of that name with a
+    field per metric).
     """
     by = list(by)
     m = with_binary_metrics(confusion_counts(scored, by))
     cm = F.create_map(
         F.lit("0"), F.create_map(F.lit("0"), F.col("tn"), F.lit("1"), F.col("fn")),
         F.lit("1"), F.create_map(F.lit("0"), F.col("fp"), F.lit("1"), F.col("tp")))
+    if deviations is not None:
+        m = m.join(deviations.select(*by, "deviations"), on=by, how="left")
+
+    def metric(name: str, column: str | None = None) -> Column:
+        deviation = F.lit("NaN") if deviations is None else F.col("deviations")[name]
+        return F.struct(F.col(column or name).cast("double").alias("value"), deviation.alias("standard_deviation")).alias(name)
+
     points = score_points(scored, by)
     roc = (roc_curve(scored, by, points=points).groupBy(*by)
            .agg(F.sort_array(F.collect_list(F.struct("point_no", "fpr", "tpr"))).alias("_roc")))
@@ -384,11 +389,7 @@ def evaluation_report(scored: DataFrame, by=("run_id",)) -> DataFrame:
     body = (m.join(roc, on=by, how="left").join(pr, on=by, how="left")
             .select(*by, F.struct(
                 cm.alias("confusion_matrix"),
-                _metric(F.col("accuracy")).alias("accuracy"),
-                _metric(F.col("prediction_auc")).alias("roc_auc"),
-                _metric(F.col("f1")).alias("f1"),
-                _metric(F.col("recall")).alias("recall"),
-                _metric(F.col("precision")).alias("precision"),
+                metric("accuracy"), metric("roc_auc", "prediction_auc"), metric("f1"), metric("recall"), metric("precision"),
                 F.struct(F.coalesce(F.col("_roc.fpr"), empty).alias("false_positive_rates"),
                          F.coalesce(F.col("_roc.tpr"), empty).alias("true_positive_rates"))
                 .alias("receiver_operating_characteristic_curve"),

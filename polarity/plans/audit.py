@@ -34,6 +34,13 @@ def trace_model_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
         R.parameter_maps(read_table(spark, tables_dir, "param_log")))
 
 
+def explain_model_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words whose reviews each run gets wrong more or less often than its average."""
+    outputs = run_output_scores(spark, tables_dir).where("label is not null and score is not null and prediction is not null")
+    texts = read_table(spark, tables_dir, "reviews").select("review_id", "text").dropDuplicates(["review_id"])
+    return A.error_words(outputs, texts)
+
+
 LABEL_ERRORS_SQL = f"""
 WITH {CLEAN_SQL},
   scored AS ({RUN_OUTPUT_SCORES_SQL}),
@@ -80,3 +87,14 @@ SELECT model_group, version, run_id, status, coalesce(experiments, []) AS experi
        coalesce(preprocessing, []) AS preprocessing, coalesce(evaluations, []) AS evaluations,
        coalesce(params, MAP {{}}) AS params
 FROM state LEFT JOIN origin USING (run_id) LEFT JOIN settings USING (run_id)"""
+
+
+ERROR_WORDS_SQL = f"""
+WITH scored AS ({RUN_OUTPUT_SCORES_SQL}),
+  texts AS (SELECT review_id, any_value(text) AS text FROM reviews WHERE text IS NOT NULL GROUP BY review_id),
+  used AS (SELECT run_id, prediction <> label AS wrong, text FROM scored JOIN texts USING (review_id)
+           WHERE label IS NOT NULL AND score IS NOT NULL),
+  rates AS (SELECT run_id, avg(wrong::int) AS rate FROM used GROUP BY run_id),
+  words AS (SELECT run_id, wrong, unnest(list_distinct(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+'))) AS word FROM used)
+SELECT run_id, word, count(*) AS reviews, count(*) FILTER (WHERE wrong) AS wrong, count(*) * any_value(rate) AS expected
+FROM words JOIN rates USING (run_id) GROUP BY run_id, word"""

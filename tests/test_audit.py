@@ -11,6 +11,7 @@ from tests.conftest import assert_same
     (jobs.find_label_errors, jobs.LABEL_ERRORS_SQL),
     (jobs.compare_to_approved_model, jobs.COMPARE_TO_APPROVED_SQL),
     (jobs.trace_model_lineage, jobs.MODEL_LINEAGE_SQL),
+    (jobs.explain_model_errors, jobs.ERROR_WORDS_SQL),
 ])
 def test_against_sql(spark, tables, job, sql):
     assert job(spark, tables).count() > 0
@@ -48,3 +49,11 @@ def test_lineage_of_an_unlinked_run(spark):
     rows = {r.run_id: r for r in audit.model_lineage(state, linked, parameters).collect()}
     assert rows["gone"].experiments == [] and rows["gone"].params == {"gone": {"x": None}}
     assert rows["t"].experiments == ["e"] and rows["t"].preprocessing == ["p"] and rows["t"].params == {"p": {"ratio": "0.2"}}
+
+
+def test_error_words_count_once_per_review(spark):
+    outputs = spark.createDataFrame([("r", 1, 1, 0), ("r", 2, 1, 1), ("r", 3, 0, 0), ("r", 4, 0, 1), ("r", 5, 0, 1)],
+                                    "run_id string, review_id long, label int, prediction int")
+    texts = spark.createDataFrame([(1, "Bad bad é1"), (2, "bad"), (3, "..."), (4, None)], "review_id long, text string")
+    rows = {r.word: (r.reviews, r.wrong, round(r.expected, 9)) for r in audit.error_words(outputs, texts).collect()}
+    assert rows == {"bad": (2, 1, round(2 / 3, 9)), "é1": (1, 1, round(1 / 3, 9))}
