@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from polarity.session import work_dir
 from polarity.sources.encoded import load_encoded, store_encoded
 from polarity.sources.reports import write_reports
 from polarity.sources.tables import read_table
+from polarity.sources.tracking import RunTracker
 
 EPOCH_DEFAULTS = {"epochs": 3, "train_batch_size": 32, "eval_batch_size": 64, "learning_rate": 0.05,
                   "seed": 42}
@@ -377,22 +379,32 @@ def compare_model_families(spark: SparkSession, tables_dir: str, families=("tran
 
 
 def train_evaluate_register(spark: SparkSession, tables_dir: str, family: str = "transformer",
-                            threshold: float = 0.0, group: str | None = None) -> DataFrame:
+                            threshold: float = 0.0, group: str | None = None,
+                            tracking_dir: str | None = None) -> DataFrame:
     """Preprocess, train one family, write its evaluation report, gate on the
     report's accuracy and register the model as the group's next version,
-    pending approval.  No row when the gate fails."""
+    pending approval.  No row when the gate fails.
+
+    Encoded splits are stored and both families train on them.  The three runs are
+    appended to the tracking tables in ``tracking_dir`` (default: a new folder)."""
     root = work_dir(spark, "train_evaluate_register")
+    tracker = RunTracker(spark, tracking_dir or os.path.join(root, "tracking"))
+    token = uuid.uuid4().hex[:12]
+    trial = [(f"workflow-{token}", family)]
+    begun = datetime.now(timezone.utc)
     events = read_table(spark, tables_dir, "model_packages")
     group = group or R.busiest_group(events)
-    if family == "transformer":
-        vecs, vocab, feature = piece_splits(spark, tables_dir, root)
-        dim = vocab.size
-    else:
-        vecs, dim, feature = hashed_splits(spark, tables_dir, root), FT.HASH_DIM, {"type": "hashed", "dim": FT.HASH_DIM}
-    model = fit_family(family, _split(vecs, "train"), dim, feature)
-    run_id = f"{family}-train-{uuid.uuid4().hex[:12]}"
+    vecs, vocab, feature = piece_splits(spark, tables_dir, root)
+    tracker.add(f"preprocess-{token}", "Processing", begun, trial,
+                params={"train-test-split-ratio": TEST_SIZE, "max-length": MAX_LENGTH, "vocabulary-size": vocab.size})
+    begun = datetime.now(timezone.utc)
+    model = fit_family(family, _split(vecs, "train"), vocab.size, feature)
+    run_id = f"{family}-train-{token}"
     model_path = os.path.join(root, "model")
     model.save(spark, model_path)
+    settings = {k: EPOCH_DEFAULTS[k] for k in ("epochs", "train_batch_size", "learning_rate")} if family == "transformer" else {"C": 1.0}
+    tracker.add(run_id, "Training", begun, trial, family, params={"family": family, **settings})
+    begun = datetime.now(timezone.utc)
     scored = family_scores(family, model, _split(vecs, "test")).withColumn("run_id", F.lit(run_id))
     report = M.evaluation_report(scored)
     report_path = os.path.join(root, "evaluation")
@@ -408,10 +420,10 @@ def train_evaluate_register(spark: SparkSession, tables_dir: str, family: str =
                               "model_group string, version int, run_id string, status string, accuracy double, "
                               "report string, model_path string") \
             .write.mode("append").parquet(os.path.join(root, "registry"))
-    spark.createDataFrame([(run_id, i, k, str(v)) for i, (k, v) in enumerate(
-        {"family": family, "threshold": threshold, **feature}.items())],
-        "component_id string, seq long, name string, value string") \
-        .write.mode("overwrite").parquet(os.path.join(root, "param_log"))
+    evaluated = gate.where("accuracy is not null").first()
+    tracker.add(f"evaluate-{token}", "Evaluation", begun, trial, family, params={"threshold": threshold, "report": report_path},
+                metrics={"accuracy": evaluated["accuracy"]} if evaluated else {})
+    tracker.save()
     return new.select("model_group", "version", "run_id", "status", "accuracy")
 
 
