@@ -33,9 +33,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontam.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return join_small(docs, found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of the benchmark, word for word or with a few words changed."""
+    return decontam.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

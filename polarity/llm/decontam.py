@@ -7,15 +7,21 @@ of ``WINDOW`` consecutive words of a benchmark item is looked up by its rarest
 pair: those postings, shifted by the pair's offset, propose places where the
 item may lie in a document.  The lists of the other pairs, shifted likewise,
 are then intersected at these places.  Unbroken runs as long as a window are
-exact phrases; the share of an item's pairs found at a place tells how much of
-the item lies there in order, with words changed or left out (proximity).
+exact phrases.
+
+Proximity matches are places that hold at least ``CLOSE`` of an item's pairs in
+order, with words changed, added or left out.  If so many pairs are there, one of
+the item's rarest is too: as many as may be missing, and one more, are looked up.
+Words added or left out shift the rest of the item, so the lists are intersected
+at neighbouring offsets, up to ``SLIP`` words away, as well.  Items shorter than a window only match word
+for word.
 
 Everything is DataFrame operations.  The corpus is scanned once per index; only
 postings of benchmark pairs are shuffled, by document.
 
 Defined results for odd rows: a null text has no words; an item without words
-matches nothing; an item shorter than a window is one window.  Rows that repeat
-a document's id count as one document.
+matches nothing; an item shorter than a window is one window.  Ids of
+documents may be null or repeated: every row is judged by its own text.
 """
 
 from __future__ import annotations
@@ -27,6 +33,8 @@ from polarity.llm.shared import column, cut_lineage, join_small
 from polarity.sources.tables import read_table
 
 WINDOW = 10
+CLOSE = 0.8
+SLIP = 2
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -83,21 +91,31 @@ def _places(index: DataFrame, benchmark: Benchmark) -> DataFrame:
 
 
 def find_passages(index: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Unbroken runs of an item's words: ``(doc, item_id, first, last, exact, share)``.
-
-    ``first`` and ``last`` are positions of words in the document, ``exact``
-    is whether the run holds a whole window, and ``share`` is the part of the
-    item's pairs found at this place in any of its runs.
-    """
+    """Windows of items found word for word: ``(doc, item_id, first, last)``, positions of words in the document."""
     wanted = cut_lineage(_places(index, benchmark)).join(benchmark.pairs, "entry").withColumn("pos", F.col("start") + F.col("at"))
     found = wanted.join(index, ["doc", "pos", "term"]).select("doc", "entry", "item_id", "length", "start", "pos").distinct()
     place = Window.partitionBy("doc", "entry", "start")
-    runs = found.withColumn("share", F.count("*").over(place) / (F.col("length") - 1)).withColumn(
-        "run", F.col("pos") - F.row_number().over(place.orderBy("pos")))
-    runs = runs.groupBy("doc", "entry", "item_id", "length", "start", "run", "share").agg(
+    runs = found.withColumn("run", F.col("pos") - F.row_number().over(place.orderBy("pos")))
+    runs = runs.groupBy("doc", "entry", "item_id", "length", "start", "run").agg(
         F.min("pos").alias("first"), (F.max("pos") + 1).alias("last"))
-    exact = F.col("last") - F.col("first") + 1 >= F.least(F.lit(WINDOW), "length")
-    return runs.select("doc", "item_id", "first", "last", exact.alias("exact"), "share")
+    return runs.where(F.col("last") - F.col("first") + 1 >= F.least(F.lit(WINDOW), "length")).select("doc", "item_id", "first", "last")
+
+
+def find_close(index: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """Items of which a document has at least ``CLOSE`` of the pairs in order at one place: ``(doc, item_id, share)``."""
+    counts = index.groupBy("term").agg(F.count("*").alias("n"))
+    ranked = benchmark.pairs.join(counts, "term", "left").fillna(0, ["n"]).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("entry").orderBy("n", "at")))
+    may_lack = F.floor((F.col("length") - 1) * (1 - CLOSE) + 1e-9)
+    rarest = ranked.where((F.col("length") >= WINDOW) & (F.col("rank") <= may_lack + 1) & (F.col("n") > 0)).select("entry", "at", "term")
+    places = cut_lineage(join_small(index, rarest, "term").select("doc", "entry", (F.col("pos") - F.col("at")).alias("start")).distinct())
+    near = F.explode(F.sequence(F.lit(-SLIP), F.lit(SLIP))).alias("slip")
+    wanted = places.select("doc", "entry", "start", near).join(benchmark.pairs, "entry").withColumn(
+        "pos", F.col("start") + F.col("slip") + F.col("at"))
+    found = wanted.join(index, ["doc", "pos", "term"]).groupBy("doc", "entry", "item_id", "length", "start").agg(
+        F.least(F.size(F.collect_set("at")), F.size(F.collect_set("pos"))).alias("pairs"))
+    share = F.col("pairs") / (F.col("length") - 1)
+    return found.where(share >= CLOSE - 1e-9).groupBy("doc", "item_id").agg(F.max(share).alias("share"))
 
 
 def _find_single_words(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
@@ -105,21 +123,42 @@ def _find_single_words(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     return join_small(words, benchmark.singles, "word").select("doc", "item_id", "first", F.col("first").alias("last"))
 
 
+def _row_key(id: str, text: str) -> Column:
+    """Equal for rows with the same id and text only."""
+    return F.struct(column(id).alias("id"), F.xxhash64(column(text)).alias("text"))
+
+
 def contamination(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each row of ``docs``: its id, words, words inside benchmark windows, and the items found."""
+    """For each row of ``docs``: its id, words, words inside benchmark windows, the items found
+    word for word, and those of at least a window found closely, as an array of ``(item_id, share)``."""
+    return _judge(docs, items, id, text).select(F.col("doc.id").alias(id), "n_words", "n_hit", "items", "close")
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Rows of ``docs`` that hold no passage of the benchmark, word for word or with a few words changed."""
+    found = _judge(docs, items, id, text).where("n_hit > 0 or size(close) > 0").select(F.col("doc").alias("key")).distinct()
+    rows = docs.select(_row_key(id, text).alias("key"), F.struct(*[column(c) for c in docs.columns]).alias("row"))
+    return join_small(rows, found, "key", "left_anti").select("row.*")
+
+
+def _judge(docs: DataFrame, items: DataFrame, id: str, text: str) -> DataFrame:
     benchmark = Benchmark(items)
-    words = docs.select(column(id).alias("doc"), _split_words(column(text)).alias("words"))
-    hits = find_passages(build_index(words, benchmark), benchmark).where("exact").select("doc", "item_id", "first", "last")
+    words = docs.select(_row_key(id, text).alias("doc"), _split_words(column(text)).alias("words"))
+    index = build_index(words, benchmark)
+    hits = find_passages(index, benchmark)
+    close = find_close(index, benchmark).groupBy("doc").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("item_id").cast("string").alias("item_id"), "share"))).alias("close"))
     if not benchmark.singles.isEmpty():
         hits = hits.union(_find_single_words(words, benchmark))
     by_doc = hits.groupBy("doc").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"),
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))))
-    by_doc = by_doc.select("doc", F.size(covered).cast("long").alias("n_hit"), "items")
+    by_doc = by_doc.select("doc", F.size(covered).cast("long").alias("n_hit"), "items").join(close, "doc", "full")
     return words.select("doc", _count_words(F.col("words")).alias("n_words")).join(by_doc, "doc", "left").select(
-        F.col("doc").alias(id), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        "doc", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("close", F.array().cast("array<struct<item_id:string,share:double>>")).alias("close"))
 
 
 def check_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,4 +166,4 @@ def check_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "close")

@@ -116,6 +116,20 @@ def test_contamination(spark, docs):
         assert (row["n_words"], row["n_hit"], row["items"]) == (len(words), len(hit), sorted(names))
 
 
+def test_close_passages(spark):
+    item = _prose(11, 15).split()
+    changed, added, left_out = [*item[:7], "other", *item[8:]], [*item[:7], "other", *item[7:]], [*item[:7], *item[8:]]
+    half, turned = item[:7], item[::-1]
+    texts = [" ".join([*_prose(i, 40).split(), *words, *_prose(i + 50, 40).split()])
+             for i, words in enumerate([item, changed, added, left_out, half, turned])]
+    docs = spark.createDataFrame([(None if i % 2 else 7, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(item)), ("b", "quite another item")], "item_id string, text string")
+    found = decontam.contamination(docs, items).collect()
+    assert sorted(round(c["share"] * 14) for r in found for c in r["close"]) == [12, 12, 13, 14]
+    assert sorted(r["n_hit"] for r in found) == [0, 0, 0, 0, 0, 15]
+    assert {r["text"] for r in decontam.drop_contaminated(docs, items).collect()} == set(texts[4:])
+
+
 def test_tokens_equal_the_library_and_decode(spark, docs):
     import os
     import tiktoken
