@@ -196,7 +196,7 @@ def _pools(vectors: DataFrame) -> DataFrame:
 
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
                   carry: list[str] | None = None) -> DataFrame:
-    """Add ``n_words`` .. ``n_repeat_words``, ``base_failed``, ``distance`` and ``kept``.
+    """Add ``n_words`` .. ``n_repeat_words``, ``base_failed``, ``kept`` and ``distance``.
 
     ``carry`` names the columns of ``docs`` to return, all by default; those
     with the name of a result are replaced by it.  ``distance`` is null where
@@ -221,8 +221,8 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     distance = _distance(F.col("m.vector"), F.col("centre"), F.col("inverse"))
     return measured.join(judges, "origin", "left").select(
         *[F.col("row").getField(c).alias(c) for c in held], *[F.col("m").getField(c).alias(c) for c in COUNTS],
-        "base_failed", F.when(~F.col("base_failed"), distance).alias("distance"),
-        (~F.col("base_failed") & F.coalesce(distance <= CUTOFF, F.lit(True))).alias("kept"))
+        "base_failed", (~F.col("base_failed") & F.coalesce(distance <= CUTOFF, F.lit(True))).alias("kept"),
+        F.when(~F.col("base_failed"), distance).alias("distance"))
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
