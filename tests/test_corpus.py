@@ -106,3 +106,11 @@ def test_split_leakage_counts_reposts(spark):
     df = spark.createDataFrame(rows, "review_id long, split string, text string")
     got = {r.split: (r.reviews, r.shared_text) for r in C.split_leakage(df).collect()}
     assert got == {"train": (3, 2), "test": (3, 1)}
+
+
+def test_python_work_gets_more_tasks_for_larger_inputs(spark, tables, small_tables):
+    small, large = (spark.read.parquet(f"{folder}/reviews.parquet") for folder in (small_tables, tables))
+    assert TK.python_parallelism(small) == TK.python_parallelism(large) == 4
+    assert 4 < TK.python_parallelism(small, 10_000) < TK.python_parallelism(large, 10_000)
+    assert TK.python_parallelism(large.join(large.select("review_id"), "review_id"), 10_000) < 3 * TK.python_parallelism(large, 10_000)
+    assert TK.python_parallelism(spark.createDataFrame([(1,)], "id long").checkpoint()) == 4
