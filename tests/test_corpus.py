@@ -59,6 +59,42 @@ def test_wordpiece_examples():
     assert piecer.ids("") == []
 
 
+def test_wordpiece_work_grows_with_the_text():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, piece):
+            self.lookups += 1
+            return super().get(piece)
+
+    vocab = Counted({"[UNK]": 1, "a": 2, "##a": 3, "##aa": 4})
+    piecer = WordPiecer(vocab, 1)
+    assert piecer.ids("a" * 2001) == [2] + [4] * 1000
+    assert vocab.lookups <= 5000
+    before = vocab.lookups
+    assert piecer.ids(f"{'a' * 2001}  a") == [2] + [4] * 1000 + [2]
+    assert vocab.lookups <= before + 5
+
+
+def test_wordpieces_of_missing_texts(spark):
+    vocab = TK.Vocabulary(spark, spark.createDataFrame(list(enumerate(VOCAB)), "piece_id int, piece string"))
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "good  movie"), (4, None)], "review_id long, text string")
+    assert {r.review_id: r.pieces for r in TK.piece_ids(docs, vocab).collect()} == {1: None, 2: [], 3: [4, 5], 4: None}
+
+
+def test_split_reads_its_input_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            reads.add(1)
+            yield row
+
+    rows = spark.createDataFrame(spark.range(500, numPartitions=2).rdd.mapPartitions(counted), "review_id long")
+    assert C.train_test_split(rows).groupBy("split").count().count() == 2
+    assert reads.value <= 1000
+
+
 def test_wordpiece_encoding(spark):
     pieces = spark.createDataFrame(list(enumerate(VOCAB)), "piece_id int, piece string")
     vocab = TK.Vocabulary(spark, pieces)
