@@ -100,3 +100,8 @@ def test_tuning_draws(spark, tables):
 def test_round_trip(spark, tables):
     rows = T.model_round_trip(spark, tables).collect()
     assert rows and all(r.same for r in rows)
+
+
+def test_fits_get_no_more_partitions_than_cores_until_these_are_full():
+    assert [TR.fit_partitions(n, 12) for n in (10, 100_000, 1_200_000, 6_000_000)] == [1, 7, 12, 46]
+    assert [TR.fits_at_once(n, 12) for n in (100_000, 1_200_000, 6_000_000)] == [47, 3, 1]
