@@ -9,7 +9,8 @@ and only its reply is trained on.  Writing each example out repeats the context,
 which grows with the square of a conversation's length.  ``prefix_examples``
 therefore returns each turn's text once, with its place in the conversation;
 example k is the conversation up to the end of reply k, and its loss mask is
-``loss_start .. loss_end``.  ``write_out`` makes full texts of chosen examples.
+``loss_start .. loss_end``.  ``write_out`` makes the full texts of all or of chosen
+examples, and ``read_back`` gets turns and trained texts out of these again.
 
 Defined results for odd rows: a null text or role is empty; turns with equal
 numbers are ordered by role and text; repeated rows are repeated turns; null
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 REPLY_ROLE = "assistant"
-_TURN = re.compile(re.escape(START) + r"(.*?)\n(.*)" + re.escape(END) + r"\n", re.DOTALL)
+_TURN = re.compile(re.escape(START) + r"(.*?)\n(.*?)" + re.escape(END) + r"\n", re.DOTALL)
 
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
@@ -74,14 +75,19 @@ def prefix_examples(turns: DataFrame) -> DataFrame:
         F.when(F.col("reply"), loss_start + F.col("body")).alias("loss_end"))
 
 
-def write_out(examples: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+def write_out(examples: DataFrame, chosen: DataFrame | None = None, unanswered: bool = False) -> DataFrame:
     """Full texts ``(conv_id, example, text, loss_start, loss_end)`` of examples.
 
     ``chosen(conv_id, example)`` limits them; the texts of all examples of a
-    conversation are as long as its length times half its replies.
+    conversation are as long as its length times half its replies.  With
+    ``unanswered``, a conversation that doesn't end with a reply has one more row:
+    its whole text, without a number and a loss mask.
     """
-    ends = examples.where("example is not null").select(
-        F.col("conv_id").alias("of"), F.col("position").alias("last"), "example", "loss_start", "loss_end")
+    ends = examples.where("example is not null")
+    if unanswered:
+        following = F.lead("position").over(Window.partitionBy("conv_id").orderBy("position"))
+        ends = examples.withColumn("following", following).where("example is not null or following is null")
+    ends = ends.select(F.col("conv_id").alias("of"), F.col("position").alias("last"), "example", "loss_start", "loss_end")
     if chosen is not None:
         ends = ends.join(chosen.withColumnRenamed("conv_id", "of"), ["of", "example"], "left_semi")
     pieces = examples.select("conv_id", "position", "written").join(
@@ -92,34 +98,39 @@ def write_out(examples: DataFrame, chosen: DataFrame | None = None) -> DataFrame
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digests of conversations whose turns arrive in order; holds one turn at a time."""
+    """Digests of conversations whose examples arrive in order; the last one holds all turns."""
     schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
                         ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
-    current, turns, loss, counts, done = None, None, None, [0, 0, 0], []
+    current, longest, loss, loss_chars, done = None, None, None, 0, []
 
     def finish() -> None:
-        done.append(dict(zip(schema.names, (current, counts[0], turns.hexdigest(), counts[1], loss.hexdigest(), counts[2]))))
+        turns, n = hashlib.sha256(), 0
+        for n, turn in enumerate(_TURN.finditer(longest), 1):
+            turns.update(f"{_unescape_role(turn[1])}\n{unescape(turn[2])}\n".encode())
+        done.append(dict(zip(schema.names, (current, n, turns.hexdigest(), loss_chars, loss.hexdigest(), len(longest)))))
 
     for batch in batches:
-        for conv_id, written, start, loss_start, loss_end in zip(*(batch.column(i).to_pylist() for i in range(5))):
-            if turns is None or conv_id != current:
-                if turns is not None:
+        for row in zip(*batch.columns):
+            conv_id, text, loss_start, loss_end = (value.as_py() for value in row)
+            if longest is None or conv_id != current:
+                if longest is not None:
                     finish()
-                current, turns, loss, counts = conv_id, hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
-            role, text = _TURN.fullmatch(written).groups()
-            turns.update(f"{_unescape_role(role)}\n{unescape(text)}\n".encode())
-            trained = "" if loss_start is None else unescape(written[loss_start - start : loss_end - start])
-            loss.update(trained.encode())
-            counts = [counts[0] + 1, counts[1] + len(trained), counts[2] + len(written)]
+                current, loss, loss_chars = conv_id, hashlib.sha256(), 0
+            longest = text
+            if loss_start is not None:
+                trained = unescape(text[loss_start:loss_end])
+                loss.update(trained.encode())
+                loss_chars += len(trained)
         if done:
             yield pa.RecordBatch.from_pylist(done, schema)
             done.clear()
-    if turns is not None:
+    if longest is not None:
         finish()
         yield pa.RecordBatch.from_pylist(done, schema)
 
 
 def read_back(examples: DataFrame) -> DataFrame:
-    """Turns and trained texts of each conversation, parsed from the written examples, as digests."""
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.select("conv_id", "written", "start", "loss_start", "loss_end").mapInArrow(_digest, DIGESTS)
+    """Turns and trained texts of each conversation, parsed from its written examples, as digests."""
+    texts = write_out(examples, unanswered=True)
+    ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("example"))
+    return ordered.select("conv_id", "text", "loss_start", "loss_end").mapInArrow(_digest, DIGESTS)

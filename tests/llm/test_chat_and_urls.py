@@ -36,6 +36,21 @@ def test_examples_hold_all_earlier_turns(examples):
     assert chat.unescape(rows[0]["text"][rows[0]["loss_start"] : rows[0]["loss_end"]]) == "<~|ok<|"
 
 
+def test_reads_back_from_whole_examples(spark, examples, monkeypatch):
+    """Turns are read from full example texts, each with its context."""
+    texts, write_out = [], chat.write_out
+
+    def kept(*args, **options):
+        texts.extend(write_out(*args, **options).collect())
+        return write_out(*args, **options)
+
+    monkeypatch.setattr(chat, "write_out", kept)
+    assert chat.read_back(examples).count() == 3
+    # Conversation 1 has two replies, the others end without one.
+    assert sorted((r["conv_id"], r["example"] or 0, r["text"].count(chat.START)) for r in texts) == [
+        (1, 1, 2), (1, 2, 4), (2, 0, 2), (3, 0, 2)]
+
+
 def test_url_rules_and_model(spark):
     good = [f"https://w{i}.shop.com/item/{i}" for i in range(60)]
     bad = [f"https://w{i}.shop.net/es/{'win' * (1 + i % 3)}/{i}" for i in range(60)]
