@@ -95,6 +95,16 @@ def test_split_reads_its_input_twice(spark):
     assert reads.value <= 1000
 
 
+def test_word_tokens_are_looked_up_without_a_shuffle(spark):
+    words = [(1, "[UNK]"), (5, "good"), (6, "##x"), (7, "!")]
+    docs = spark.createDataFrame([(1, "Good x good!"), (2, ""), (3, None), (None, "!")], "review_id long, text string")
+    want = {1: [5, 1, 5, 7], 2: [], 3: [], None: [7]}
+    for repeated in ([], [(8, "never"), (8, "never")]):
+        found = TK.token_ids(docs, spark.createDataFrame(words + repeated, "piece_id int, piece string"))
+        assert {r.review_id: r.token_ids for r in found.collect()} == want
+        assert ("Exchange" in found._jdf.queryExecution().executedPlan().toString()) == bool(repeated)
+
+
 def test_wordpiece_encoding(spark):
     pieces = spark.createDataFrame(list(enumerate(VOCAB)), "piece_id int, piece string")
     vocab = TK.Vocabulary(spark, pieces)
