@@ -44,7 +44,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text."""
-    return bpe.tokenize(docs).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    return bpe.tokenize(docs, keep=["doc_id", "lang", "source"]).select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -18,12 +18,13 @@ import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,7 +171,7 @@ class Tokenizer:
 
     def __init__(self, spark: SparkSession, rank_file: str | None = None):
         path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-        shared = spark.sparkContext.broadcast(load_vocabulary(path))
+        self.shared = shared = spark.sparkContext.broadcast(load_vocabulary(path))
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -200,13 +201,29 @@ class Tokenizer:
         """``ids`` of ``docs(doc_id, text)`` and the bytes ``decoded`` from them, in small blocks."""
         return docs.select("doc_id", "text").mapInPandas(self._round_trip, "doc_id long, ids array<int>, decoded binary")
 
+    def with_ids(self, docs: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` of ``docs`` and the ``ids`` of each text, in small blocks."""
+        shared = self.shared
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, len(batch), _BLOCK_TEXTS):
+                    *others, texts = batch.slice(at, _BLOCK_TEXTS).columns
+                    ids = pa.array(list(shared.value.encode(texts.to_pylist())), pa.list_(pa.int32()))
+                    yield pa.RecordBatch.from_arrays([*others, ids], [*keep, "ids"])
+
+        kept = docs.select(*map(column, keep))
+        schema = T.StructType([*kept.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+        return docs.select(*map(column, keep), column(text).alias("ids")).mapInArrow(encode, schema)
+
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)
 
 
-def tokenize(docs: DataFrame, text: str = "text", rank_file: str | None = None) -> DataFrame:
-    """``docs`` with the token ids of each text in ``ids`` (replaced if it exists)."""
-    return docs.withColumn("ids", Tokenizer(docs.sparkSession, rank_file).encode(column(text)))
+def tokenize(docs: DataFrame, text: str = "text", rank_file: str | None = None, keep: Sequence[str] | None = None) -> DataFrame:
+    """``docs``, or its columns ``keep``, with the token ids of each text in ``ids`` (replaced if it exists)."""
+    keep = [name for name in (docs.columns if keep is None else keep) if name != "ids"]
+    return Tokenizer(docs.sparkSession, rank_file).with_ids(docs, text, keep)
 
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
