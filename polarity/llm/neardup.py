@@ -10,15 +10,13 @@ shingle whose next arrival is later than all of them can stop, so long texts nee
 little more than one arrival per shingle.
 
 Registers are cut into bands; texts that agree in a whole band meet in a bucket.
-Classes grow in rounds.  In each round every bucket takes one random text of each
-class that it holds, so a large group of copies soon counts as one text:
+Classes grow in two rounds:
 
-* the first round compares all texts of a bucket with two of them, which connects
-  most copies with few comparisons,
-* the next one compares all of them with each other, and buckets with too many for
-  that are first split by further registers,
-* the last one does so in buckets of more registers, where a text meets just the
-  closest members of a large class.
+* the first compares all texts of a bucket with two of them, which connects most
+  copies with few comparisons,
+* the second compares every two texts of a bucket that are not in one class yet.
+  Buckets with too many texts outside their largest class are first split by
+  further registers, and large classes are compared in parts.
 
 A link needs an exact similarity of the shingle sets of at least ``SIMILARITY``;
 classes are the connected components of the links.  A bucket returns no more links
@@ -54,9 +52,7 @@ BANDS, ROWS = 25, 5
 #: Registers that may differ.  Texts with a similarity of 0.8 exceed this in 1 of 100,000 cases.
 DIFFERENT = 44
 
-#: The last round: registers of a bucket, and buckets per text.
-FINER_BUCKETS = (12, 60)
-#: Texts of a bucket that are compared with each other.  Larger buckets are split by
+#: Texts of a part of a bucket.  Buckets with more texts outside their largest class are split by
 #: ``SPLITS`` choices of four registers; texts with a similarity of 0.8 share one of these but for 1 in 10,000,000 cases.
 BUCKET_TEXTS = 256
 SPLITS = (4, 30)
@@ -149,14 +145,19 @@ def _finer_keys(registers: int, groups: int, seed: int):
     return keys
 
 
-def links_among(nodes: np.ndarray, sets: list[np.ndarray]) -> list[dict[str, int]]:
-    """Links that connect all texts of a bucket that are similar enough, directly or through others."""
+def links_among(nodes: np.ndarray, sets: list[np.ndarray], classes: np.ndarray | None = None) -> list[dict[str, int]]:
+    """Links that connect all texts that are similar enough, directly, through others or by their ``classes``."""
+    _, group, sizes = np.unique(nodes if classes is None else classes, return_inverse=True, return_counts=True)
+    # With the largest class at the end, all that is left there belongs together.
+    order = np.lexsort((group, sizes[group]))
+    nodes, sets, group, links = nodes[order], [sets[i] for i in order], group[order], []
     starts = np.concatenate(([0], np.cumsum([len(own) for own in sets])))
     _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
     weight = np.concatenate(sets) & 31
     totals = np.add.reduceat(weight, starts[:-1])
-    group, links = np.arange(len(sets)), []
     for i in range(len(sets) - 1):
+        if (group[i:] == group[i]).all():
+            break
         present = np.zeros(shingle.max() + 1, bool)
         present[shingle[starts[i] : starts[i + 1]]] = True
         rest = slice(starts[i + 1], None)
@@ -169,8 +170,8 @@ def links_among(nodes: np.ndarray, sets: list[np.ndarray]) -> list[dict[str, int
 
 
 @F.pandas_udf(T.ArrayType(T.StructType([T.StructField("node", T.LongType()), T.StructField("other", T.LongType())])))
-def _links_among(nodes: pd.Series, sets: pd.Series) -> pd.Series:
-    return pd.Series([links_among(*bucket) for bucket in zip(nodes, sets)], dtype=object)
+def _links_among(nodes: pd.Series, sets: pd.Series, classes: pd.Series) -> pd.Series:
+    return pd.Series([links_among(*part) for part in zip(nodes, sets, classes)], dtype=object)
 
 
 def _registers_apart(a: str, b: str) -> Column:
@@ -196,12 +197,35 @@ def _weight(shingles: Column | str) -> Column:
     return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, x: total + x.bitwiseAND(31))
 
 
-def _one_of_each_class(buckets: DataFrame, classes: DataFrame, number: int) -> DataFrame:
-    """``(key, node, classes)``: a random text of each class in every bucket that holds several ``classes``."""
-    placed = buckets.join(broadcast_small(classes), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    drawn = F.min_by("node", F.xxhash64("node", "key", F.lit(number)))
-    texts = cut_lineage(placed.groupBy("key", "component").agg(drawn.alias("node")).drop("component"))
-    return join_small(texts, texts.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1"), "key")
+def _with_several_classes(placed: DataFrame) -> DataFrame:
+    """The ``(key, node, component)`` in buckets of several classes, with the number of texts outside the largest one."""
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("key").agg(F.count("*").alias("classes"), (F.sum("size") - F.max("size")).alias("outside"))
+    return cut_lineage(join_small(placed.select("key", "node", "component"), mixed.where("classes > 1").select("key", "outside"), "key"))
+
+
+def _parts(texts: DataFrame) -> DataFrame:
+    """``(part, node, component)``: every two texts of a bucket that are in different classes meet in a part.
+
+    A bucket is dealt out in units of about ``BUCKET_TEXTS`` texts; a large class has
+    units of its own, which are not compared with each other."""
+    # Buckets with the same texts are looked at once.
+    same = texts.groupBy("key").agg(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"x{i}") for i in (0, 1)))
+    texts = cut_lineage(join_small(texts, same.groupBy("n", "x0", "x1").agg(F.min("key").alias("key")).select("key"), "key"))
+    sizes = texts.groupBy("key", "component").agg(F.count("*").alias("size"))
+    large = cut_lineage(sizes.where(F.col("size") > BUCKET_TEXTS).select("key", "component", F.col("component").alias("large"), "size"))
+    owned = texts.join(broadcast_small(large), ["key", "component"], "left")
+    others = owned.where("large is null").groupBy("key").agg(F.count("*").alias("others"))
+    units = F.ceil(F.coalesce("size", "others") / BUCKET_TEXTS)
+    dealt = cut_lineage(join_small(owned, others, "key", "left").select(
+        "key", "node", "component", "large", F.xxhash64("key", "large", F.pmod(F.xxhash64("node"), units)).alias("unit")))
+    one = dealt.select("key", "large", "unit").distinct()
+    other = one.select("key", F.col("large").alias("other_large"), F.col("unit").alias("other_unit"))
+    apart = F.col("large").isNull() | F.col("other_large").isNull() | (F.col("large") != F.col("other_large"))
+    pairs = one.join(other, "key").where((F.col("unit") <= F.col("other_unit")) & apart)
+    parts = cut_lineage(pairs.select("unit", "other_unit").withColumn("part", F.monotonically_increasing_id()))
+    members = parts.select("part", F.explode(F.array_distinct(F.array("unit", "other_unit"))).alias("unit"))
+    return members.join(dealt.select("unit", "node", "component"), "unit").select("part", "node", "component")
 
 
 def _star_links(buckets: DataFrame, briefs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -215,34 +239,29 @@ def _star_links(buckets: DataFrame, briefs: DataFrame, sets: DataFrame) -> DataF
     return _verify(both.where(_registers_apart("brief", "other_brief") <= DIFFERENT), sets)
 
 
-def _all_links(texts: DataFrame, briefs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links among all texts of each bucket, after splitting large buckets."""
-    ready, waiting, level = texts.where(F.col("classes") <= BUCKET_TEXTS).select("key", "node"), texts.where(F.col("classes") > BUCKET_TEXTS), 0
+def _all_links(buckets: DataFrame, classes: DataFrame, briefs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between texts of a bucket that are in different ``classes``, after splitting large buckets."""
+    placed = buckets.join(broadcast_small(classes), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    texts, level = _with_several_classes(placed), 0
+    small = F.col("outside") <= BUCKET_TEXTS
+    ready, waiting = texts.where(small), texts.where(~small)
     while not waiting.isEmpty():
         level += 1
         keys = _finer_keys(*SPLITS, 1000 + level)(F.col("key"), F.col("brief"))
-        finer = cut_lineage(waiting.select("key", "node").join(briefs, "node").select("node", F.explode(keys).alias("key")))
-        sizes = finer.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1")
-        finer = cut_lineage(join_small(finer, sizes, "key"))
-        ready = ready.union(finer.where(F.col("classes") <= BUCKET_TEXTS).select("key", "node"))
-        waiting = finer.where(F.col("classes") > BUCKET_TEXTS)
-    # Buckets with the same texts are looked at once.
-    same = ready.groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes")).select("nodes").distinct()
-    numbered = cut_lineage(same.withColumn("key", F.monotonically_increasing_id()))
-    members = numbered.select("key", F.explode("nodes").alias("node")).join(sets, "node")
-    grouped = members.groupBy("key").agg(F.collect_list(F.struct("node", "shingles")).alias("texts"))
-    return cut_lineage(grouped.select(F.explode(_links_among("texts.node", "texts.shingles")).alias("pair")).select("pair.*"))
+        finer = cut_lineage(waiting.join(briefs, "node").select("node", "component", F.explode(keys).alias("key")))
+        texts = _with_several_classes(finer)
+        ready, waiting = ready.unionByName(texts.where(small)), texts.where(~small)
+    members = _parts(ready.select("key", "node", "component")).join(sets, "node")
+    grouped = members.groupBy("part").agg(F.collect_list(F.struct("node", "shingles", "component")).alias("texts"))
+    found = _links_among("texts.node", "texts.shingles", "texts.component")
+    return cut_lineage(grouped.select(F.explode(found).alias("pair")).select("pair.*"))
 
 
 def _classes(buckets: DataFrame, briefs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that has a verified link."""
     classes = cut_lineage(connected_components(_star_links(buckets, briefs, sets).toDF("a", "b")))
-    finer = _finer_keys(*FINER_BUCKETS, 0)(F.lit(0).cast("long"), F.col("brief"))
-    for number, members in enumerate((buckets, briefs.select("node", F.explode(finer).alias("key")))):
-        links = _all_links(_one_of_each_class(members, classes, number), briefs, sets)
-        if not links.isEmpty():
-            classes = cut_lineage(connected_components(links.union(classes).toDF("a", "b")))
-    return classes
+    links = _all_links(buckets, classes, briefs, sets)
+    return classes if links.isEmpty() else cut_lineage(connected_components(links.union(classes).toDF("a", "b")))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -270,3 +270,26 @@ def test_links_inside_a_bucket_connect_all_similar_texts():
     sets += [r.integers(0, 2**26, 200).astype(np.int32) * 32 + 3 for _ in range(3)]
     links = neardup.links_among(np.arange(33), sets)
     assert len(links) == 29 and {n for link in links for n in link.values()} == set(range(30))
+
+
+def test_every_member_of_a_class_can_link_another_text(spark):
+    """Text 15 is similar to one member of a class of 30 only, and to none of the two that all are compared with."""
+    own = {i: [*range(99), 1000 + i] for i in range(31)}
+    own[17] = [*range(90), *range(200, 210)]
+    own[15] = [*range(5, 90), *range(200, 210)]
+    sets = spark.createDataFrame([(i, [x << 5 | 1 for x in s], len(s)) for i, s in own.items()], "node long, shingles array<int>, weight long")
+    briefs = spark.createDataFrame([(i, bytes([i == 15]) * 128) for i in own], "node long, brief binary")
+    buckets = spark.createDataFrame([(7, i) for i in own], "key long, node long")
+    got = {r["node"]: r["component"] for r in neardup._classes(buckets, briefs, sets).collect()}
+    assert got == dict.fromkeys(own, 0)
+
+
+def test_large_classes_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BUCKET_TEXTS", 4)
+    texts = [(1, i, 0) for i in range(30)] + [(1, 100 + i, 100 + i // 2) for i in range(9)]
+    met = {}
+    for part, node, component in neardup._parts(spark.createDataFrame(texts, "key long, node long, component long")).collect():
+        met.setdefault(part, []).append((node, component))
+    pairs = {frozenset((a, b)) for part in met.values() for a, x in part for b, y in part if x != y}
+    assert pairs == {frozenset((a, b)) for _, a, x in texts for _, b, y in texts if x != y}
+    assert max(map(len, met.values())) < 30
