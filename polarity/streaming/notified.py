@@ -51,7 +51,7 @@ def score_files(spark: SparkSession, store: Store, keys: list[str], model: S.Has
         F.count_if("ok").alias("scored"), F.count_if(~F.col("ok") & ~F.col("is_header")).alias("errors"))
     directly_inside = F.col("file_key").startswith(S.INPUT_PREFIX) & ~F.substr("file_key", F.lit(len(S.INPUT_PREFIX) + 1)).contains("/")
     finished = files.join(counts, "file_key", "left").fillna(0).withColumn("clears", directly_inside)
-    write_batch(finished.coalesce(1), os.path.join(ledger, "finished"), batch_id)
+    write_batch(finished, os.path.join(ledger, "finished"), batch_id)
 
 
 def archive_inputs(spark: SparkSession, store: Store, archive_prefix: str, ledger: str, batch_id: int) -> None:

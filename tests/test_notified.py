@@ -140,3 +140,20 @@ def test_live_metrics_equal_the_batch_job_on_shuffled_files(spark, small_tables,
     want = R.scrape_metrics(logs).groupBy("run_id", "metric_name").agg(
         F.max("ts"), R.latest_value(), F.min("value"), F.max("value"), F.count("*"))
     assert sorted(map(tuple, state.current_metrics(spark, dst).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_lines_are_counted_in_more_than_one_task(spark, scratch, monkeypatch):
+    """The entry of the finished files must not pull the counting of their lines into one task."""
+    plans, write_batch = {}, notified.write_batch
+
+    def kept(rows, path, batch_id):
+        plans[os.path.basename(path)] = rows._jdf.queryExecution().optimizedPlan().toString()
+        write_batch(rows, path, batch_id)
+
+    monkeypatch.setattr(notified, "write_batch", kept)
+    root, ledger = os.path.join(scratch, "store"), os.path.join(scratch, "ledger")
+    lines = spark.createDataFrame([("batch/input/a", 0, "1,good"), ("batch/input/b", 0, "0,bad")], "key string, position int, value string")
+    write_named_files(lines, root)
+    notified.score_files(spark, Store(spark, root), ["batch/input/a", "batch/input/b"], S.HashedTokenScorer(), ledger, 0)
+    assert "Repartition 1, false" not in plans["finished"]
+    assert {(r.file_key, r.scored) for r in notified.notified_files(spark, ledger).collect()} == {("batch/input/a", 1), ("batch/input/b", 1)}
