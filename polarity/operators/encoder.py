@@ -75,10 +75,19 @@ class PositionMixer:
 
     def __call__(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
         rows, width = ids.shape
-        factors = ((ids[:, :, None] + 1) * np.arange(2, self.SIZE + 2)) % self.MODULUS
-        out = np.empty((rows, width, self.SIZE))
+        factors = (ids[:, :, None] + 1) * np.arange(2, self.SIZE + 2) * mask[:, :, None] % self.MODULUS
+        factors = factors.transpose(1, 0, 2).reshape(width, rows * self.SIZE)
+        out = np.empty((width, rows * self.SIZE))
+        # Residues fit a byte.  From one position to the next, every distance changes
+        # by one, so each residue changes by its factor: down ahead, up behind.
+        residues = (factors * np.arange(1, width + 1)[:, None] % self.MODULUS).astype(np.uint8)
+        change = (-factors % self.MODULUS).astype(np.uint8)
+        modulus, total = np.uint8(self.MODULUS), np.min_scalar_type(self.MODULUS * width)
         for i in range(width):
-            distance = np.abs(i - np.arange(width)) + 1
-            residues = factors * distance[:, None] % self.MODULUS * mask[:, :, None]
-            out[:, i] = residues.sum(axis=1) / (self.MODULUS * mask.sum(axis=1)[:, None])
-        return out
+            out[i] = residues.sum(axis=0, dtype=total)
+            change[i] = factors[i]
+            residues += change
+            # Below the modulus, the difference wraps around to a larger number.
+            np.minimum(residues, residues - modulus, out=residues)
+        out = out.reshape(width, rows, self.SIZE).transpose(1, 0, 2)
+        return out / (self.MODULUS * mask.sum(axis=1)[:, None, None])

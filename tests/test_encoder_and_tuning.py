@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -38,6 +39,17 @@ def test_encoder_returns_a_vector_for_every_position():
     assert np.allclose(hidden[0], want)
 
 
+def test_encoder_takes_long_sequences_quickly():
+    r = np.random.default_rng(5)
+    ids, mask = r.integers(5, 900, (64, 512)), np.ones((64, 512), np.int64)
+    began = time.process_time()
+    hidden = EN.PositionMixer()(ids, mask)
+    assert time.process_time() - began < 0.5
+    distance = np.abs(np.arange(512)[:, None] - np.arange(512)) + 1
+    want = ((ids[7] + 1) * 3 * distance % 97).sum(axis=1) / 97 / 512
+    assert np.allclose(hidden[7, :, 1], want)
+
+
 def test_svm_learns_from_encoder_vectors(spark):
     r = np.random.default_rng(3)
     rows = [(i, i % 2, (r.normal(size=8) + (i % 2)).tolist()) for i in range(300)]
