@@ -4,10 +4,12 @@ probabilities, loss trends, reproducibility and model round trips."""
 import math
 
 import pytest
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import functions as F
 
 from polarity.operators import metrics as M
 from polarity.operators import train as TR
+from polarity.operators.features import with_features
 from polarity.plans import training as T
 from polarity.session import work_dir
 
@@ -39,6 +41,28 @@ def test_linear_svm_ranks_and_is_near_optimal(spark, vectors):
     assert ours <= best * 1.01
 
 
+def test_linear_svm_takes_few_passes_to_the_optimum(spark, vectors):
+    train = vectors.filter("split = 'train'").persist()
+    n = train.count()
+    spark.sparkContext.setJobGroup("svm", "one fit")
+    try:
+        ours = TR.svm_objective(train, TR.LinearSVM().fit(train))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("svm")) <= 150
+    other = LinearSVC(regParam=1 / n, standardization=False, maxIter=1000, tol=1e-10).fit(with_features(train, TR.HASH_DIM))
+    best = TR.svm_objective(train, TR.LinearModel([other.coefficients.toArray()], [other.intercept], "svm"))
+    assert ours <= best * 1.002
+
+
+def test_folds_without_a_second_class_get_constant_margins(spark):
+    rows = [(i, 1, [i % 3], [1.0]) for i in range(20)]
+    vecs = spark.createDataFrame(rows, "review_id long, label int, indices array<int>, values array<double>")
+    marked = vecs.withColumn("_fold", F.col("review_id").cast("int") % 2)
+    models = TR.LinearSVM(dim=3).fit_without(marked, [0, 1])
+    assert {r.margin for r in TR.out_of_fold_margins(marked, models).collect()} == {1.0}
+
+
 def test_calibration(spark, tables):
     rows = T.calibrate_margins(spark, tables).collect()
     rows.sort(key=lambda r: r.margin)
