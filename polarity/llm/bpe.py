@@ -2,8 +2,8 @@
 
 A text is cut into pre-tokens by the vocabulary's split pattern.  Pre-tokens
 that are themselves in the vocabulary are resolved by a minimal perfect hash;
-the others are merged pair by pair, lowest rank first, with a heap of pairs
-over a linked list of bytes.  Both tiers run once for each distinct pre-token
+the others are merged pair by pair, lowest rank first; long ones with a heap of
+pairs over a linked list of bytes.  Both tiers run once for each distinct pre-token
 of a block of texts; a worker remembers recent results, at most about twice
 ``REMEMBERED``, so its memory does not grow with the corpus.
 
@@ -40,6 +40,10 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 250_000
 _BLOCK_TEXTS = 200
+# Pre-tokens up to this length are merged without a heap.
+_SHORT_BYTES = 32
+# Higher than any rank.
+_NO_TOKEN = 1 << 31
 _SPACE_AFTER_SPACE = re.compile(r"\s ").search
 
 
@@ -89,8 +93,28 @@ class Vocabulary:
     def __reduce__(self):
         return vocabulary, (self.source,)
 
-    def merge(self, word: bytes) -> tuple[int, ...]:
+    def merge(self, word: bytes) -> Sequence[int]:
         """Ids of a pre-token that is not a token itself."""
+        return self.merge_short(word) if len(word) <= _SHORT_BYTES else self.merge_long(word)
+
+    def merge_short(self, word: bytes) -> list[int]:
+        """Merge by searching all pairs for the lowest rank each time, which is quickest for few of them."""
+        pair, first, of_byte = self.pairs.get, self.byte_pairs, self.of_byte
+        ids = [of_byte[b] for b in word]
+        # The id that each part would form with the next one.
+        joined = [rank if (rank := first[a << 8 | b]) >= 0 else _NO_TOKEN for a, b in zip(word, word[1:])]
+        while joined and (rank := min(joined)) != _NO_TOKEN:
+            i = joined.index(rank)
+            ids[i] = rank
+            del ids[i + 1], joined[i]
+            if i < len(joined):
+                joined[i] = pair(rank << 32 | ids[i + 1], _NO_TOKEN)
+            if i:
+                joined[i - 1] = pair(ids[i - 1] << 32 | rank, _NO_TOKEN)
+        return ids
+
+    def merge_long(self, word: bytes) -> tuple[int, ...]:
+        """Merge with a heap of pairs, in time that grows little faster than the word."""
         pair, push, pop, n = self.pairs.get, heapq.heappush, heapq.heappop, len(word)
         shift = n.bit_length()
         mask = (1 << shift) - 1
@@ -155,6 +179,11 @@ class Vocabulary:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+
+
 @lru_cache(maxsize=1)
 def vocabulary(source: bytes) -> Vocabulary:
     """The vocabulary of a rank file's content; a process keeps one and what it remembers."""
@@ -183,14 +212,13 @@ class Tokenizer:
             for batch in batches:
                 yield pd.Series([shared.value.decode(ids.tolist()) for ids in batch], dtype=object)
 
-        def round_trip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, len(batch), _BLOCK_TEXTS):
-                    block = batch.iloc[at : at + _BLOCK_TEXTS]
-                    ids = list(shared.value.encode(block["text"].tolist()))
-                    decoded = [shared.value.decode(own.tolist()) for own in ids]
-                    yield pd.DataFrame({"doc_id": block["doc_id"].to_numpy(), "ids": pd.Series(ids, dtype=object),
-                                        "decoded": pd.Series(decoded, dtype=object)})
+                    doc_id, texts = batch.slice(at, _BLOCK_TEXTS).columns
+                    ids = list(shared.value.encode(texts.to_pylist()))
+                    decoded = pa.array([shared.value.decode(own.tolist()) for own in ids], pa.binary())
+                    yield pa.RecordBatch.from_arrays([doc_id, _id_lists(ids), decoded], ["doc_id", "ids", "decoded"])
 
         self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
@@ -199,7 +227,7 @@ class Tokenizer:
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """``ids`` of ``docs(doc_id, text)`` and the bytes ``decoded`` from them, in small blocks."""
-        return docs.select("doc_id", "text").mapInPandas(self._round_trip, "doc_id long, ids array<int>, decoded binary")
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(self._round_trip, "doc_id long, ids array<int>, decoded binary")
 
     def with_ids(self, docs: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` of ``docs`` and the ``ids`` of each text, in small blocks."""
@@ -209,7 +237,7 @@ class Tokenizer:
             for batch in batches:
                 for at in range(0, len(batch), _BLOCK_TEXTS):
                     *others, texts = batch.slice(at, _BLOCK_TEXTS).columns
-                    ids = pa.array(list(shared.value.encode(texts.to_pylist())), pa.list_(pa.int32()))
+                    ids = _id_lists(list(shared.value.encode(texts.to_pylist())))
                     yield pa.RecordBatch.from_arrays([*others, ids], [*keep, "ids"])
 
         kept = docs.select(*map(column, keep))

@@ -1,6 +1,7 @@
 """Operators on documents against plain Python versions.  All texts are made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 import time
@@ -130,8 +131,15 @@ def test_close_passages(spark):
     assert {r["text"] for r in decontam.drop_contaminated(docs, items).collect()} == set(texts[4:])
 
 
+def test_short_and_long_words_are_merged_alike():
+    vocabulary = bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+    r = random.Random(4)
+    for n in [1, 2, 3, 8, 20, 90] * 50:
+        word = "".join(r.choices("aeinrst \u00e9\u4e2d", k=n)).encode()  # made up for the test
+        assert list(vocabulary.merge_short(word)) == list(vocabulary.merge_long(word))
+
+
 def test_tokens_equal_the_library_and_decode(spark, docs):
-    import os
     import tiktoken
     vocabulary = bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
     library = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
