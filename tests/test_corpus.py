@@ -160,3 +160,12 @@ def test_python_work_gets_more_tasks_for_larger_inputs(spark, tables, small_tabl
     assert 4 < TK.python_parallelism(small, 10_000) < TK.python_parallelism(large, 10_000)
     assert TK.python_parallelism(large.join(large.select("review_id"), "review_id"), 10_000) < 3 * TK.python_parallelism(large, 10_000)
     assert TK.python_parallelism(spark.createDataFrame([(1,)], "id long").checkpoint()) == 4
+
+
+def test_padded_rows_leave_sorted_by_split(spark):
+    vocab = TK.Vocabulary(spark, spark.createDataFrame(list(enumerate(VOCAB)), "piece_id int, piece string"))
+    rows = [(i, "test" if i % 3 else "train", [2, *[4] * (i % 5), 3]) for i in range(40)]
+    encoded = spark.createDataFrame(rows, "review_id long, split string, ids array<int>").coalesce(1)
+    padded = TK.pad_longest(encoded, vocab).collect()
+    assert [r.split for r in padded] == sorted(split for _, split, _ in rows)
+    assert {r.review_id: r.input_ids for r in padded} == {i: ids + [0] * (6 - len(ids)) for i, _, ids in rows}
