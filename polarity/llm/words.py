@@ -1,7 +1,8 @@
 """Words, word hashes and shingle hashes of many texts at once, with numpy.
 
-Texts are handled as UTF-8 bytes in blocks of about a megabyte (or one text,
-if it is longer), so memory follows the block and not the table.
+Texts are handled as UTF-8 bytes in blocks of a quarter of a megabyte (or one text,
+if it is longer), so memory follows the block and not the table.  The arrays made for
+a block take up to forty times its size.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 _INVERSE = pow(_BASE, -1, 1 << 64)

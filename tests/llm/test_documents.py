@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -63,6 +64,17 @@ def test_quality_pools_small_sources_without_a_language(spark):
     assert all(r["distance"] is not None for r in got)
 
 
+@pytest.mark.parametrize("work", [quality.measure_texts, neardup.sketch_texts])
+def test_memory_follows_small_blocks_of_texts(work):
+    texts = [_prose(seed, 300).encode() for seed in range(1000)]
+    work(texts[:2])
+    tracemalloc.start()
+    work(texts)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 20 << 20
+
+
 def test_near_duplicates(spark, docs):
     got = Counter((r["doc_id"], r["class_id"]) for r in neardup.near_duplicates(docs).collect())
     expected = {i: i for i in range(12)} | {1: 0, 2: 0, 8: 7}
