@@ -8,11 +8,13 @@ import time
 import tracemalloc
 from collections import Counter
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from polarity.llm import bpe, decontam, langid, licenses, neardup, pii, quality, secrets
 from polarity.llm.perfect_hash import PerfectHash
-from polarity.llm.shared import new_folder
+from polarity.llm.shared import cut_lineage, new_folder
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"
 
@@ -313,3 +315,15 @@ def test_large_classes_are_compared_in_parts(spark, monkeypatch):
     pairs = {frozenset((a, b)) for part in met.values() for a, x in part for b, y in part if x != y}
     assert pairs == {frozenset((a, b)) for _, a, x in texts for _, b, y in texts if x != y}
     assert max(map(len, met.values())) < 30
+
+
+def test_python_gets_few_texts_at_once(spark):
+    """Thousands of whole documents in one batch would take hundreds of MB in each task."""
+    @F.pandas_udf("int")
+    def batch(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    sizes = cut_lineage(spark.range(0, 5000, 1, 1).select(batch(F.col("id").cast("string")).alias("size")))
+    assert sizes.agg(F.max("size")).first()[0] <= 1000 and spark.conf.get(setting) == before
