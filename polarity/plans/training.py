@@ -66,12 +66,7 @@ def piece_splits(spark: SparkSession, tables_dir: str, root: str, width: str = "
     """Encoded splits (stored by split) and their bag-of-pieces vectors."""
     vocab = vocabulary(spark, tables_dir)
     encoded = encode_split(clean_corpus(spark, tables_dir), vocab, TEST_SIZE, MAX_LENGTH,
-                           stage_path=os.path.join(root, "unpadded"))
-    if width == "fixed":
-        from polarity.operators.tokens import pad_to, mask_for
-        unpadded = F.filter("input_ids", lambda x: x != F.lit(vocab.pad))
-        encoded = encoded.withColumn("input_ids", pad_to(unpadded, MAX_LENGTH, vocab.pad)).withColumn(
-            "attention_mask", mask_for(F.size(unpadded), MAX_LENGTH))
+                           stage_path=os.path.join(root, "unpadded"), width=MAX_LENGTH if width == "fixed" else None)
     path = os.path.join(root, "encoded")
     store_encoded(encoded, path)
     both = load_encoded(spark, path, "train").unionByName(load_encoded(spark, path, "test"))
