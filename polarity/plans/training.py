@@ -145,14 +145,15 @@ def train_softmax_head(spark: SparkSession, tables_dir: str, reg: float = 0.01,
     return TR.score_softmax(_split(vecs, "test"), model)
 
 
-def _epoch_trainer(spark, train, test, dim, feature, params, shuffle=True, order_col=None):
+def _epoch_trainer(spark, train, test, dim, feature, params, shuffle=True, order_col=None, train_loss=False):
+    """``train_loss`` adds the loss of each epoch's model over all training rows, which takes one more pass."""
     rows = []
 
     def after(epoch, model, stats):
-        tr = TR.softmax_metrics(train, model)
         te = TR.softmax_metrics(test, model, prefix="eval_")
-        rows.append({"epoch": epoch, "train_loss": tr["loss"], "running_loss": stats["running_loss"],
-                     "running_accuracy": stats["running_accuracy"], "train_accuracy": tr["accuracy"], **te})
+        rows.append({"epoch": epoch, "running_loss": stats["running_loss"], "running_accuracy": stats["running_accuracy"], **te})
+        if train_loss:
+            rows[-1]["train_loss"] = TR.softmax_metrics(train, model)["loss"]
 
     model, _ = TR.sgd_epochs(train, dim, epochs=params["epochs"], batch_size=params["train_batch_size"],
                              learning_rate=params["learning_rate"], seed=params.get("seed", 42), shuffle=shuffle,
@@ -167,7 +168,7 @@ def train_epochs(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     root = work_dir(spark, "train_epochs")
     vecs = hashed_splits(spark, tables_dir, root)
     model, rows = _epoch_trainer(spark, _split(vecs, "train"), _split(vecs, "test"), FT.HASH_DIM,
-                                 {"type": "hashed", "dim": FT.HASH_DIM}, p)
+                                 {"type": "hashed", "dim": FT.HASH_DIM}, p, train_loss=True)
     model.save(spark, os.path.join(root, "model"))
     return spark.createDataFrame(
         [(r["epoch"], r["train_loss"], r["eval_loss"], r["eval_accuracy"], r["eval_f1"], r["eval_precision"],
